@@ -62,3 +62,26 @@ def score_bucket_desc(score: Column) -> Column:
     probabilities still spread over many buckets.  Non-positive scores share
     the last bucket."""
     return F.when(score > 0, -F.floor(F.log2(score) * 64)).otherwise(F.lit(1 << 30)).cast("long")
+
+
+def value_rank(df: DataFrame, keys: Sequence[str], col: str, name: str = "rank",
+               buckets: int = 1024) -> DataFrame:
+    """Exact ``row_number`` within ``keys`` in ascending order of a numeric ``col``.
+
+    Bucket edges come from one distributed approximate-quantile pass (at most
+    ``buckets`` numbers reach the driver); any edges give an exact rank, good
+    edges only balance the work.  Values must be unique within ``keys``.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = sorted(set(df.approxQuantile(col, probs, 1.0 / (4 * buckets)) if probs else []))
+    splits = [float("-inf"), *edges, float("inf")]
+    tmp = df.withColumn("_vd", F.col(col).cast("double"))
+    if len(splits) < 3:
+        tmp = tmp.withColumn("_vb", F.lit(0.0))
+    else:
+        tmp = Bucketizer(splits=splits, inputCol="_vd", outputCol="_vb",
+                         handleInvalid="keep").transform(tmp)
+    ranked = running_totals(tmp, keys, F.col("_vb"), [F.col(col)], {name: F.lit(1).cast("long")})
+    return ranked.drop("_vd", "_vb")
