@@ -8,3 +8,15 @@ audit and export).
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
+
+import sys as _sys
+
+# Functions that run in Python workers (Arrow batch decoders, per-item
+# selectors) are shipped by value, so executors need not have this package
+# installed.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
