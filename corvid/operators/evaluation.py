@@ -133,63 +133,69 @@ def one_vs_rest(matched: DataFrame, classes: DataFrame) -> DataFrame:
                     (F.col("true_label") == F.col("class")).alias("positive")))
 
 
-def _score_counts(ovr: DataFrame, keys: list[str]) -> DataFrame:
-    """Positives and negatives per distinct score (map-side combined)."""
-    return ovr.groupBy(*keys, "score").agg(
+def score_counts(ovr: DataFrame) -> DataFrame:
+    """(run_id, class, score, p, n): positives and negatives per distinct score.
+
+    Partial counts combine before the shuffle; every curve and AUC is then
+    computed from this table, which is far smaller than the expanded rows.
+    """
+    return ovr.groupBy("run_id", "class", "score").agg(
         F.count_if("positive").cast("long").alias("p"),
         F.count_if(~F.col("positive")).cast("long").alias("n"))
 
 
-def _curve(ovr: DataFrame, keys: list[str]) -> DataFrame:
-    counts = _score_counts(ovr, keys)
-    running = running_totals(counts, keys, score_bucket_desc(F.col("score")),
-                             [F.col("score").desc()], {"tp": F.col("p"), "fp": F.col("n")})
-    return running
+def _counts_for(counts: DataFrame, keys: list[str]) -> DataFrame:
+    if "class" in keys:
+        return counts.select(*keys, "score", "p", "n")
+    return counts.groupBy(*keys, "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
+
+
+def _curve(counts: DataFrame, keys: list[str]) -> DataFrame:
+    return running_totals(_counts_for(counts, keys), keys, score_bucket_desc(F.col("score")),
+                          [F.col("score").desc()], {"tp": F.col("p"), "fp": F.col("n")})
 
 
-def _totals(ovr: DataFrame, keys: list[str]) -> DataFrame:
-    return ovr.groupBy(*keys).agg(
-        F.count_if("positive").cast("long").alias("pos_total"),
-        F.count_if(~F.col("positive")).cast("long").alias("neg_total"))
+def _totals(counts: DataFrame, keys: list[str]) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("p").cast("long").alias("pos_total"),
+                                     F.sum("n").cast("long").alias("neg_total"))
 
 
-def roc_points(ovr: DataFrame, keys: list[str]) -> DataFrame:
-    """ROC points per ``keys``: one per distinct score, descending, plus (0, 0).
+def roc_points(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """ROC points per ``keys`` from :func:`score_counts`: one per distinct
+    score, descending, plus the (0, 0) start with a null threshold.
 
     Rates are null when the curve has no positives or no negatives.
     """
-    pts = _curve(ovr, keys).join(_totals(ovr, keys), keys)
+    tot = _totals(counts, keys)
+    pts = _curve(counts, keys).join(tot, keys)
     defined = (F.col("pos_total") > 0) & (F.col("neg_total") > 0)
     body = pts.select(*keys, F.col("score").alias("threshold"),
                       F.when(defined, F.col("fp") / F.col("neg_total")).alias("fpr"),
                       F.when(defined, F.col("tp") / F.col("pos_total")).alias("tpr"))
-    start = _totals(ovr, keys).select(
-        *keys, F.lit(None).cast("double").alias("threshold"),
-        F.when((F.col("pos_total") > 0) & (F.col("neg_total") > 0), F.lit(0.0)).alias("fpr"),
-        F.when((F.col("pos_total") > 0) & (F.col("neg_total") > 0), F.lit(0.0)).alias("tpr"))
+    start = tot.select(*keys, F.lit(None).cast("double").alias("threshold"),
+                       F.when(defined, F.lit(0.0)).alias("fpr"), F.when(defined, F.lit(0.0)).alias("tpr"))
     return start.unionByName(body)
 
 
-def auc(ovr: DataFrame, keys: list[str]) -> DataFrame:
-    """Trapezoid area under the ROC curve per ``keys``.
+def auc(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Trapezoid area under the ROC curve per ``keys``, from :func:`score_counts`.
 
     ``sum(n * (2*tp - p)) / (2*P*N)`` over distinct scores, which equals the
     share of positive-negative pairs ordered correctly (ties count one half).
     The numerator is summed as a 38-digit decimal so it cannot overflow.
     """
-    cur = _curve(ovr, keys)
+    cur = _curve(counts, keys)
     term = (F.col("n").cast("decimal(38,0)") *
             (F.lit(2) * F.col("tp") - F.col("p")).cast("decimal(38,0)"))
     num = cur.groupBy(*keys).agg(F.sum(term).alias("_num"))
-    tot = _totals(ovr, keys)
-    out = tot.join(num, keys, "left")
+    out = _totals(counts, keys).join(num, keys, "left")
     value = F.when((F.col("pos_total") > 0) & (F.col("neg_total") > 0),
                    F.col("_num").cast("double") /
                    (F.lit(2.0) * F.col("pos_total").cast("double") * F.col("neg_total").cast("double")))
     return out.select(*keys, value.alias("auc"))
 
 
-def auc_per_class(predictions: DataFrame, ovr: DataFrame, classes: list[str]) -> DataFrame:
+def auc_per_class(predictions: DataFrame, counts: DataFrame, classes: list[str]) -> DataFrame:
     """AUC for every run in ``predictions`` and every class of the class list.
 
     The run-by-class grid comes from exploding the (vocabulary-bounded)
@@ -197,12 +203,13 @@ def auc_per_class(predictions: DataFrame, ovr: DataFrame, classes: list[str]) ->
     """
     arr = F.array(*[F.lit(c) for c in classes]) if classes else F.array().cast("array<string>")
     grid = predictions.select("run_id").distinct().select("run_id", F.explode(arr).alias("class"))
-    return grid.join(auc(ovr, ["run_id", "class"]), ["run_id", "class"], "left")
+    return grid.join(auc(counts, ["run_id", "class"]), ["run_id", "class"], "left")
 
 
-def auc_micro(predictions: DataFrame, ovr: DataFrame) -> DataFrame:
+def auc_micro(predictions: DataFrame, counts: DataFrame) -> DataFrame:
+    """AUC of all of a run's item-class pairs pooled (null with no matches)."""
     runs = predictions.select("run_id").distinct()
-    return runs.join(auc(ovr, ["run_id"]), "run_id", "left").withColumnRenamed("auc", "auc_micro")
+    return runs.join(auc(counts, ["run_id"]), "run_id", "left").withColumnRenamed("auc", "auc_micro")
 
 
 def auc_macro(per_class: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import evaluation as ev
 from corvid.operators.labels import image_classes
-from corvid.session import job_dir
+from corvid.session import checkpoint_root, job_dir
 from corvid.sources.tables import Catalog
 
 log = logging.getLogger(__name__)
@@ -23,11 +23,15 @@ def _truth(cat: Catalog) -> DataFrame:
     return ev.ground_truth_labels(cat.features, cat.terms)
 
 
-def _ovr(cat: Catalog) -> DataFrame:
-    truth = _truth(cat)
+def _ovr(cat: Catalog, truth: DataFrame | None = None) -> DataFrame:
+    truth = _truth(cat) if truth is None else truth
     return ev.one_vs_rest(ev.matched_predictions(cat.predictions, truth), ev.class_list(truth))
 
 
+def _counts(cat: Catalog, truth: DataFrame | None = None) -> DataFrame:
+    return ev.score_counts(_ovr(cat, truth))
+
+
 def feature_source_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run in the feature store: rows, and rows carrying a confidence."""
     return ev.feature_source_summary(Catalog(spark, root).features)
@@ -72,21 +76,19 @@ def one_vs_rest(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
     """Per run and class ROC points."""
-    pts = ev.roc_points(_ovr(Catalog(spark, root)), ["run_id", "class"])
+    pts = ev.roc_points(_counts(Catalog(spark, root)), ["run_id", "class"])
     return pts.select("run_id", "class", "threshold", "fpr", "tpr")
 
 
 def roc_curve_micro(spark: SparkSession, root: str) -> DataFrame:
     """Per run pooled ROC points."""
-    return ev.roc_points(_ovr(Catalog(spark, root)), ["run_id"]).select(
+    return ev.roc_points(_counts(Catalog(spark, root)), ["run_id"]).select(
         "run_id", "threshold", "fpr", "tpr")
 
 
 def _per_class(cat: Catalog) -> DataFrame:
     truth = _truth(cat)
-    classes = ev.class_names(truth)
-    ovr = ev.one_vs_rest(ev.matched_predictions(cat.predictions, truth), ev.class_list(truth))
-    return ev.auc_per_class(cat.predictions, ovr, classes)
+    return ev.auc_per_class(cat.predictions, _counts(cat, truth), ev.class_names(truth))
 
 
 def auc_per_class(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +99,7 @@ def auc_per_class(spark: SparkSession, root: str) -> DataFrame:
 def auc_micro(spark: SparkSession, root: str) -> DataFrame:
     """Per run pooled AUC."""
     cat = Catalog(spark, root)
-    return ev.auc_micro(cat.predictions, _ovr(cat))
+    return ev.auc_micro(cat.predictions, _counts(cat))
 
 
 def auc_macro(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +129,7 @@ def masked_evaluation(spark: SparkSession, root: str) -> DataFrame:
 def rank_runs(spark: SparkSession, root: str) -> DataFrame:
     """Each sweep's children ranked by micro AUC."""
     cat = Catalog(spark, root)
-    return ev.rank_runs(cat.run_edges, ev.auc_micro(cat.predictions, _ovr(cat)))
+    return ev.rank_runs(cat.run_edges, ev.auc_micro(cat.predictions, _counts(cat)))
 
 
 def confidence_filter(spark: SparkSession, root: str, threshold: float = 0.0) -> DataFrame:
@@ -154,18 +156,22 @@ def softmax_argmax(spark: SparkSession, root: str) -> DataFrame:
 METRIC_COLUMNS = ["Experiment", "Execution_RID", "Samples", "Accuracy"]
 
 
-def metrics_frame(cat: Catalog) -> DataFrame:
-    """One row of accuracy and AUC metrics per run (not yet written)."""
-    truth = _truth(cat)
+def metrics_frame(cat: Catalog, truth: DataFrame | None = None,
+                  counts: DataFrame | None = None) -> DataFrame:
+    """One row of accuracy and AUC metrics per run (not yet written).
+
+    ``truth`` and ``counts`` may be passed in already materialised, so every
+    metric reads them instead of recomputing them.
+    """
+    truth = _truth(cat) if truth is None else truth
+    counts = _counts(cat, truth) if counts is None else counts
     classes = ev.class_names(truth)
-    matched = ev.matched_predictions(cat.predictions, truth)
-    ovr = ev.one_vs_rest(matched, ev.class_list(truth))
-    per_class = ev.auc_per_class(cat.predictions, ovr, classes)
+    per_class = ev.auc_per_class(cat.predictions, counts, classes)
     all_names = ordered_class_names(cat.terms)
     wide = (per_class.groupBy("run_id").pivot("class", all_names)
             .agg(F.first("auc")) if all_names else per_class.select("run_id").distinct())
     acc = ev.accuracy(cat.predictions, truth)
-    micro = ev.auc_micro(cat.predictions, ovr)
+    micro = ev.auc_micro(cat.predictions, counts)
     macro = ev.auc_macro(per_class)
     runs = cat.runs.select("run_id", "experiment")
     out = (acc.join(wide, "run_id", "left").join(micro, "run_id", "left")
@@ -190,7 +196,11 @@ def metrics_table(spark: SparkSession, root: str, out: str | None = None) -> Dat
     from corvid.operators.lineage import duplicate_outputs
 
     cat = Catalog(spark, root)
-    if ev.ground_truth_labels(cat.features, cat.terms).isEmpty():
+    checkpoint_root(spark)
+    # The truth (one row per item) and the per-score counts feed every metric;
+    # both are written once to the checkpoint folder and read from there.
+    truth = _truth(cat).checkpoint()
+    if truth.isEmpty():
         raise ValueError("ground truth is empty: no labeling run without confidences")
     n_dup = ev.duplicate_labels(cat.features).count()
     if n_dup:
@@ -198,7 +208,211 @@ def metrics_table(spark: SparkSession, root: str, out: str | None = None) -> Dat
     dup_files = duplicate_outputs(cat.run_assets, cat.assets).count()
     if dup_files:
         log.warning("%d prediction files are byte-identical across runs", dup_files)
-    frame = metrics_frame(cat)
+    counts = _counts(cat, truth).checkpoint()
+    frame = metrics_frame(cat, truth, counts)
     target = out or job_dir(spark, "metrics_table")
     frame.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
     return spark.read.schema(frame.schema).option("header", True).option("enforceSchema", False).csv(target)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# same results computed by plain single-window SQL, used to test the jobs.
+
+GROUND_TRUTH_CTES = r"""
+WITH fsum AS (
+  SELECT run_id, count(*) AS num_rows,
+         count(*) FILTER (WHERE confidence IS NOT NULL AND NOT isnan(confidence)) AS with_confidence
+  FROM features GROUP BY run_id),
+gt_run AS (
+  SELECT run_id FROM fsum
+  ORDER BY with_confidence > 0, CASE WHEN with_confidence > 0 THEN -num_rows ELSE 0 END,
+           CAST(run_id AS VARCHAR)
+  LIMIT 1),
+gt_rows AS (SELECT * FROM features WHERE run_id IN (SELECT run_id FROM gt_run) AND confidence IS NULL),
+truth AS (
+  SELECT item_id, min(lbl) AS true_label
+  FROM (SELECT item_id, lower(regexp_replace(label, '^\s+|\s+$', '', 'g')) AS lbl FROM gt_rows)
+  WHERE lbl IN (SELECT name FROM terms WHERE vocabulary = 'image_class')
+  GROUP BY item_id HAVING count(DISTINCT lbl) = 1),
+classes AS (SELECT DISTINCT true_label AS class FROM truth),
+preds AS (SELECT DISTINCT * FROM predictions),
+matched AS (SELECT p.*, t.true_label FROM preds p JOIN truth t ON p.image_rid = t.item_id)"""
+
+SCORE_COUNT_CTES = GROUND_TRUTH_CTES + r""",
+ovr_raw AS (
+  UNPIVOT (SELECT run_id, image_rid, true_label, COLUMNS('^prob_') FROM matched)
+  ON COLUMNS('^prob_') INTO NAME col VALUE score),
+ovr AS (
+  SELECT run_id, image_rid AS item_id, substr(col, 6) AS class, score,
+         true_label = substr(col, 6) AS positive
+  FROM ovr_raw WHERE substr(col, 6) IN (SELECT class FROM classes)),
+sc AS (
+  SELECT run_id, class, score, count(*) FILTER (WHERE positive) AS p,
+         count(*) FILTER (WHERE NOT positive) AS n
+  FROM ovr GROUP BY run_id, class, score),
+sc_micro AS (SELECT run_id, score, sum(p) AS p, sum(n) AS n FROM sc GROUP BY run_id, score),
+cum AS (
+  SELECT *, sum(p) OVER w AS tp, sum(n) OVER w AS fp FROM sc
+  WINDOW w AS (PARTITION BY run_id, class ORDER BY score DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+cum_micro AS (
+  SELECT *, sum(p) OVER w AS tp, sum(n) OVER w AS fp FROM sc_micro
+  WINDOW w AS (PARTITION BY run_id ORDER BY score DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+tot AS (SELECT run_id, class, sum(p) AS pos_total, sum(n) AS neg_total FROM sc GROUP BY run_id, class),
+tot_micro AS (SELECT run_id, sum(p) AS pos_total, sum(n) AS neg_total FROM sc GROUP BY run_id),
+auc_cls AS (
+  SELECT c.run_id, c.class,
+         CASE WHEN t.pos_total > 0 AND t.neg_total > 0
+              THEN CAST(sum(CAST(c.n AS HUGEINT) * (2 * c.tp - c.p)) AS DOUBLE)
+                   / (2.0 * t.pos_total * t.neg_total) END AS auc
+  FROM cum c JOIN tot t USING (run_id, class)
+  GROUP BY c.run_id, c.class, t.pos_total, t.neg_total),
+auc_mic AS (
+  SELECT c.run_id,
+         CASE WHEN t.pos_total > 0 AND t.neg_total > 0
+              THEN CAST(sum(CAST(c.n AS HUGEINT) * (2 * c.tp - c.p)) AS DOUBLE)
+                   / (2.0 * t.pos_total * t.neg_total) END AS auc_micro
+  FROM cum_micro c JOIN tot_micro t USING (run_id)
+  GROUP BY c.run_id, t.pos_total, t.neg_total),
+pred_runs AS (SELECT DISTINCT run_id FROM predictions),
+per_class AS (
+  SELECT r.run_id, k.class, a.auc
+  FROM pred_runs r CROSS JOIN classes k LEFT JOIN auc_cls a USING (run_id, class)),
+micro AS (SELECT r.run_id, a.auc_micro FROM pred_runs r LEFT JOIN auc_mic a USING (run_id)),
+macro AS (
+  SELECT run_id, CASE WHEN count(auc) = count(*) AND count(*) > 0 THEN avg(auc) END AS auc_macro
+  FROM per_class GROUP BY run_id)"""
+
+FEATURE_SOURCE_SUMMARY_SQL = GROUND_TRUTH_CTES + """
+SELECT run_id, num_rows, with_confidence FROM fsum"""
+
+GROUND_TRUTH_RUN_SQL = GROUND_TRUTH_CTES + """
+SELECT run_id FROM gt_run"""
+
+GROUND_TRUTH_LABELS_SQL = GROUND_TRUTH_CTES + """
+SELECT item_id, true_label FROM truth"""
+
+DUPLICATE_LABELS_SQL = GROUND_TRUTH_CTES + """
+SELECT item_id, count(*) AS n_rows, count(DISTINCT label) AS n_labels
+FROM gt_rows GROUP BY item_id HAVING count(*) >= 2"""
+
+CLASS_LIST_SQL = GROUND_TRUTH_CTES + """
+SELECT class, CAST(row_number() OVER (ORDER BY class) AS INTEGER) AS position FROM classes"""
+
+JOIN_GROUND_TRUTH_SQL = GROUND_TRUTH_CTES + """
+SELECT p.run_id, count(DISTINCT CASE WHEN t.item_id IS NOT NULL THEN p.image_rid END) AS matched,
+       count(DISTINCT p.image_rid) AS total
+FROM preds p LEFT JOIN truth t ON p.image_rid = t.item_id GROUP BY p.run_id"""
+
+ACCURACY_SQL = GROUND_TRUTH_CTES + """
+SELECT p.run_id, count(t.true_label) AS n_samples,
+       100.0 * count(*) FILTER (WHERE p.predicted_class = t.true_label) / nullif(count(t.true_label), 0)
+         AS accuracy
+FROM preds p LEFT JOIN truth t ON p.image_rid = t.item_id GROUP BY p.run_id"""
+
+ONE_VS_REST_SQL = SCORE_COUNT_CTES + """
+SELECT run_id, item_id, class, score, positive FROM ovr"""
+
+CONFUSION_MATRIX_SQL = GROUND_TRUTH_CTES + """,
+cells AS (
+  SELECT run_id, true_label AS true_class, predicted_class, count(*) AS n
+  FROM matched GROUP BY ALL)
+SELECT r.run_id, a.class AS true_class, b.class AS predicted_class, coalesce(c.n, 0) AS n
+FROM (SELECT DISTINCT run_id FROM predictions) r CROSS JOIN classes a CROSS JOIN classes b
+LEFT JOIN cells c ON c.run_id = r.run_id AND c.true_class = a.class AND c.predicted_class = b.class"""
+
+CONFUSION_RECALL_SQL = "WITH cm AS (" + CONFUSION_MATRIX_SQL.replace("\n", "\n  ") + """)
+SELECT run_id, true_class, predicted_class,
+       n / nullif(sum(n) OVER (PARTITION BY run_id, true_class), 0) AS share
+FROM cm"""
+
+ROC_CURVE_SQL = SCORE_COUNT_CTES + """
+SELECT c.run_id, c.class, c.score AS threshold,
+       CASE WHEN t.pos_total > 0 AND t.neg_total > 0 THEN c.fp / t.neg_total END AS fpr,
+       CASE WHEN t.pos_total > 0 AND t.neg_total > 0 THEN c.tp / t.pos_total END AS tpr
+FROM cum c JOIN tot t USING (run_id, class)
+UNION ALL
+SELECT run_id, class, NULL, CASE WHEN pos_total > 0 AND neg_total > 0 THEN 0.0 END,
+       CASE WHEN pos_total > 0 AND neg_total > 0 THEN 0.0 END
+FROM tot"""
+
+ROC_CURVE_MICRO_SQL = SCORE_COUNT_CTES + """
+SELECT c.run_id, c.score AS threshold,
+       CASE WHEN t.pos_total > 0 AND t.neg_total > 0 THEN c.fp / t.neg_total END AS fpr,
+       CASE WHEN t.pos_total > 0 AND t.neg_total > 0 THEN c.tp / t.pos_total END AS tpr
+FROM cum_micro c JOIN tot_micro t USING (run_id)
+UNION ALL
+SELECT run_id, NULL, CASE WHEN pos_total > 0 AND neg_total > 0 THEN 0.0 END,
+       CASE WHEN pos_total > 0 AND neg_total > 0 THEN 0.0 END
+FROM tot_micro"""
+
+AUC_PER_CLASS_SQL = SCORE_COUNT_CTES + """
+SELECT run_id, class, auc FROM per_class"""
+
+AUC_MICRO_SQL = SCORE_COUNT_CTES + """
+SELECT run_id, auc_micro FROM micro"""
+
+AUC_MACRO_SQL = SCORE_COUNT_CTES + """
+SELECT run_id, auc_macro FROM macro"""
+
+RANK_RUNS_SQL = SCORE_COUNT_CTES + """,
+edges AS (SELECT DISTINCT parent_id, child_id AS run_id FROM run_edges)
+SELECT e.parent_id, e.run_id, m.auc_micro,
+       CAST(rank() OVER (PARTITION BY e.parent_id ORDER BY m.auc_micro DESC) AS INTEGER) AS rank
+FROM edges e JOIN micro m USING (run_id) WHERE m.auc_micro IS NOT NULL"""
+
+METRICS_TABLE_SQL = SCORE_COUNT_CTES + """,
+acc AS (
+  SELECT p.run_id, count(t.true_label) AS n_samples,
+         100.0 * count(*) FILTER (WHERE p.predicted_class = t.true_label)
+           / nullif(count(t.true_label), 0) AS accuracy
+  FROM preds p LEFT JOIN truth t ON p.image_rid = t.item_id GROUP BY p.run_id),
+wide AS (
+  SELECT run_id,
+         max(auc) FILTER (WHERE class = 'barge') AS AUC_barge,
+         max(auc) FILTER (WHERE class = 'bison') AS AUC_bison,
+         max(auc) FILTER (WHERE class = 'crane') AS AUC_crane,
+         max(auc) FILTER (WHERE class = 'ferret') AS AUC_ferret,
+         max(auc) FILTER (WHERE class = 'glider') AS AUC_glider,
+         max(auc) FILTER (WHERE class = 'lorry') AS AUC_lorry,
+         max(auc) FILTER (WHERE class = 'moth') AS AUC_moth,
+         max(auc) FILTER (WHERE class = 'newt') AS AUC_newt,
+         max(auc) FILTER (WHERE class = 'sloop') AS AUC_sloop,
+         max(auc) FILTER (WHERE class = 'tram') AS AUC_tram
+  FROM per_class GROUP BY run_id)
+SELECT r.experiment AS Experiment, CAST(a.run_id AS VARCHAR) AS Execution_RID, a.n_samples AS Samples,
+       round(a.accuracy, 4) AS Accuracy,
+       round(w.AUC_barge, 6) AS AUC_barge, round(w.AUC_bison, 6) AS AUC_bison,
+       round(w.AUC_crane, 6) AS AUC_crane, round(w.AUC_ferret, 6) AS AUC_ferret,
+       round(w.AUC_glider, 6) AS AUC_glider, round(w.AUC_lorry, 6) AS AUC_lorry,
+       round(w.AUC_moth, 6) AS AUC_moth, round(w.AUC_newt, 6) AS AUC_newt,
+       round(w.AUC_sloop, 6) AS AUC_sloop, round(w.AUC_tram, 6) AS AUC_tram,
+       round(mi.auc_micro, 6) AS AUC_Micro, round(ma.auc_macro, 6) AS AUC_Macro
+FROM acc a LEFT JOIN wide w USING (run_id) LEFT JOIN micro mi USING (run_id)
+LEFT JOIN macro ma USING (run_id) LEFT JOIN runs r USING (run_id)"""
+
+CONFIDENCE_FILTER_SQL = """
+SELECT DISTINCT run_id, image_rid, predicted_class, confidence FROM predictions WHERE confidence >= 0.0"""
+
+CONFIDENCE_BUCKET_SQL = """
+SELECT run_id, image_rid,
+       CASE WHEN max(confidence) < 0.5 THEN 'low' WHEN max(confidence) < 0.8 THEN 'med' ELSE 'high' END
+         AS bucket
+FROM predictions GROUP BY run_id, image_rid"""
+
+MASKED_EVALUATION_SQL = GROUND_TRUTH_CTES + """,
+j AS (
+  SELECT p.run_id, p.predicted_class, t.true_label,
+         CASE t.true_label WHEN 'barge' THEN prob_barge WHEN 'bison' THEN prob_bison
+           WHEN 'crane' THEN prob_crane WHEN 'ferret' THEN prob_ferret WHEN 'glider' THEN prob_glider
+           WHEN 'lorry' THEN prob_lorry WHEN 'moth' THEN prob_moth WHEN 'newt' THEN prob_newt
+           WHEN 'sloop' THEN prob_sloop WHEN 'tram' THEN prob_tram END AS p_true
+  FROM preds p LEFT JOIN truth t ON p.image_rid = t.item_id)
+SELECT run_id, count(true_label) AS n_labeled,
+       avg(CASE WHEN true_label IS NOT NULL THEN
+             CASE WHEN p_true > 0 THEN -ln(p_true) ELSE 'inf'::DOUBLE END END) AS loss,
+       100.0 * count(*) FILTER (WHERE predicted_class = true_label) / nullif(count(true_label), 0)
+         AS accuracy
+FROM j GROUP BY run_id"""
