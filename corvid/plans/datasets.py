@@ -257,3 +257,147 @@ def anchored_slice(spark: SparkSession, root: str, anchors: list[int] | None = N
     target = out or job_dir(spark, "anchored_slice")
     counts = _write_counts(spark, target, tables)
     return spark.createDataFrame(sorted(counts.items()), EXPORT_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).  Jobs
+# with a dataset parameter use their defaults: 'complete', or 'split' for the
+# hierarchy walks, and 'training' / 'testing' for the union.
+
+DATASET_CTES = r"""
+WITH RECURSIVE
+d AS (SELECT min(dataset_id) AS id FROM datasets WHERE name = 'complete'),
+s AS (SELECT version_seq AS seq FROM datasets WHERE dataset_id = (SELECT id FROM d)),
+cur AS (
+  SELECT DISTINCT element_table, element_id FROM members
+  WHERE dataset_id = (SELECT id FROM d) AND added_in <= (SELECT seq FROM s)
+    AND (removed_in IS NULL OR (SELECT seq FROM s) < removed_in)),
+cur_all AS (
+  SELECT DISTINCT m.dataset_id, m.element_table, m.element_id
+  FROM members m JOIN datasets x USING (dataset_id)
+  WHERE m.added_in <= x.version_seq AND (m.removed_in IS NULL OR x.version_seq < m.removed_in)),
+roles AS (
+  SELECT dataset_id, name,
+         CASE WHEN list_contains(lt, 'training') THEN 'training'
+              WHEN list_contains(lt, 'testing') THEN 'testing'
+              WHEN list_contains(lt, 'split') THEN 'split' ELSE 'unknown' END AS role
+  FROM (SELECT dataset_id, name, list_transform(coalesce(types, []::VARCHAR[]), lambda t: lower(t)) AS lt
+        FROM datasets)),
+edges AS (
+  SELECT DISTINCT dataset_id AS parent_id, element_id AS child_id FROM members
+  WHERE element_table = 'Dataset' AND removed_in IS NULL),
+walk(root_id, node, path) AS (
+  SELECT dataset_id, dataset_id, [dataset_id] FROM datasets
+  UNION ALL
+  SELECT w.root_id, e.child_id, list_append(w.path, e.child_id)
+  FROM walk w JOIN edges e ON e.parent_id = w.node LEFT JOIN roles r ON r.dataset_id = w.node
+  WHERE coalesce(r.role, 'unknown') = 'split' AND len(list_filter(w.path, lambda x: x = w.node)) = 1),
+flat AS (
+  SELECT DISTINCT w.root_id, w.node AS leaf_id, coalesce(r.role, 'unknown') AS leaf_role
+  FROM walk w LEFT JOIN roles r ON r.dataset_id = w.node
+  WHERE NOT (coalesce(r.role, 'unknown') = 'split' AND len(list_filter(w.path, lambda x: x = w.node)) = 1)),
+cls AS (SELECT name FROM terms WHERE vocabulary = 'image_class'),
+img AS (SELECT asset_id, any_value(filename) AS filename, any_value(length) AS length
+        FROM assets WHERE asset_table = 'Image' GROUP BY asset_id),
+parts AS (SELECT asset_id, string_split(regexp_replace(filename, '^.*/', ''), '_') AS p FROM img),
+named AS (
+  SELECT asset_id,
+         CASE WHEN len(p) >= 3 AND p[1] IN ('train', 'test') AND p[2] IN (SELECT name FROM cls)
+              THEN p[2] END AS label
+  FROM parts)"""
+
+DATASET_ROLE_SQL = DATASET_CTES + """
+SELECT dataset_id, name, role FROM roles"""
+
+MEMBERS_AS_OF_SQL = DATASET_CTES + """
+SELECT element_table, element_id FROM cur"""
+
+VERSION_DIFF_SQL = DATASET_CTES + """,
+v1 AS (
+  SELECT DISTINCT element_table, element_id FROM members
+  WHERE dataset_id = (SELECT id FROM d) AND added_in <= 1 AND (removed_in IS NULL OR 1 < removed_in))
+SELECT element_table, element_id, 'added' AS change FROM (SELECT * FROM cur EXCEPT SELECT * FROM v1)
+UNION ALL
+SELECT element_table, element_id, 'removed' FROM (SELECT * FROM v1 EXCEPT SELECT * FROM cur)"""
+
+UNION_MEMBERS_SQL = """
+SELECT DISTINCT element_id FROM members
+WHERE element_table = 'Image' AND removed_in IS NULL
+  AND dataset_id IN ((SELECT min(dataset_id) FROM datasets WHERE name = 'training'),
+                     (SELECT min(dataset_id) FROM datasets WHERE name = 'testing'))"""
+
+FLATTEN_SPLITS_SQL = DATASET_CTES + """
+SELECT root_id, leaf_id, leaf_role FROM flat"""
+
+CLASS_SUBSET_SQL = DATASET_CTES + """
+SELECT c.element_id, n.label FROM cur c JOIN named n ON n.asset_id = c.element_id
+WHERE c.element_table = 'Image' AND n.label IN ('barge', 'tram')"""
+
+DATASET_SUMMARY_SQL = DATASET_CTES + """
+SELECT x.dataset_id, x.name, x.types, x.version,
+       count(*) FILTER (WHERE c.element_table = 'Image') AS n_images,
+       count(*) FILTER (WHERE c.element_table = 'Dataset') AS n_children
+FROM datasets x LEFT JOIN cur_all c USING (dataset_id)
+GROUP BY x.dataset_id, x.name, x.types, x.version"""
+
+FK_CLOSURE_SQL = DATASET_CTES + """,
+a AS (SELECT DISTINCT element_id AS asset_id FROM cur
+      WHERE element_table = 'Image' AND element_id IN (SELECT asset_id FROM assets)),
+r AS (SELECT DISTINCT run_id, workflow_id FROM runs
+      WHERE run_id IN (SELECT run_id FROM run_assets WHERE asset_id IN (SELECT asset_id FROM a)))
+SELECT 'assets' AS table_name, asset_id AS row_id FROM a
+UNION ALL SELECT 'runs', run_id FROM r
+UNION ALL SELECT 'workflows', workflow_id FROM workflows WHERE workflow_id IN (SELECT workflow_id FROM r)"""
+
+DENORMALIZE_SQL = DATASET_CTES + """,
+m AS (SELECT DISTINCT element_id FROM cur WHERE element_table = 'Image'),
+a AS (SELECT asset_id, any_value(filename) AS filename, any_value(length) AS length FROM assets GROUP BY asset_id),
+f AS (SELECT DISTINCT * FROM features)
+SELECT m.element_id AS members__element_id, a.filename AS assets__filename, a.length AS assets__length,
+       f.run_id AS features__run_id, f.label AS features__label, f.confidence AS features__confidence
+FROM m LEFT JOIN a ON a.asset_id = m.element_id LEFT JOIN f ON f.item_id = m.element_id"""
+
+RECONCILE_SQL = """
+WITH a AS (SELECT run_id, image_rid AS item_id, predicted_class AS label, count(*) AS na
+           FROM predictions GROUP BY ALL),
+b AS (SELECT run_id, item_id, label, count(*) AS nb FROM features WHERE confidence IS NOT NULL GROUP BY ALL),
+j AS (SELECT coalesce(a.run_id, b.run_id) AS run_id, coalesce(a.item_id, b.item_id) AS item_id,
+             coalesce(a.label, b.label) AS label, coalesce(na, 0) - coalesce(nb, 0) AS diff
+      FROM a FULL JOIN b ON a.run_id IS NOT DISTINCT FROM b.run_id
+        AND a.item_id IS NOT DISTINCT FROM b.item_id AND a.label IS NOT DISTINCT FROM b.label)
+SELECT run_id, item_id, label, CASE WHEN diff > 0 THEN 'only_file' ELSE 'only_store' END AS side,
+       abs(diff) AS n
+FROM j WHERE diff <> 0"""
+
+DATASET_AUDIT_SQL = DATASET_CTES + r""",
+labeled AS (SELECT dataset_id FROM datasets
+            WHERE list_contains(list_transform(coalesce(types, []::VARCHAR[]), lambda t: lower(t)), 'labeled')),
+mem AS (SELECT dataset_id, element_id AS item_id FROM cur_all
+        WHERE element_table = 'Image' AND dataset_id IN (SELECT dataset_id FROM labeled)),
+lab AS (SELECT DISTINCT item_id, lower(regexp_replace(label, '^\s+|\s+$', '', 'g')) AS label
+        FROM features WHERE confidence IS NULL),
+lab2 AS (SELECT * FROM lab WHERE label IS NOT NULL AND label <> ''),
+ml AS (SELECT m.dataset_id, m.item_id, l.label FROM mem m LEFT JOIN lab2 l USING (item_id)),
+per_item AS (SELECT dataset_id, item_id, count(label) AS k FROM ml GROUP BY ALL),
+per_class AS (SELECT dataset_id, label, count(DISTINCT item_id) AS c FROM ml WHERE label IS NOT NULL GROUP BY ALL)
+SELECT l.dataset_id,
+       (SELECT count(DISTINCT item_id) FROM ml WHERE ml.dataset_id = l.dataset_id) AS n_members,
+       (SELECT count(*) FROM per_item p WHERE p.dataset_id = l.dataset_id AND p.k = 0) AS n_unlabeled,
+       (SELECT count(DISTINCT label) FROM ml WHERE ml.dataset_id = l.dataset_id) AS n_classes,
+       (SELECT min(c) FROM per_class p WHERE p.dataset_id = l.dataset_id) AS min_class,
+       (SELECT max(c) FROM per_class p WHERE p.dataset_id = l.dataset_id) AS max_class
+FROM labeled l"""
+
+REFERENCE_SQL = {
+    "dataset_role": DATASET_ROLE_SQL,
+    "members_as_of": MEMBERS_AS_OF_SQL,
+    "version_diff": VERSION_DIFF_SQL,
+    "union_members": UNION_MEMBERS_SQL,
+    "flatten_splits": FLATTEN_SPLITS_SQL,
+    "class_subset": CLASS_SUBSET_SQL,
+    "dataset_summary": DATASET_SUMMARY_SQL,
+    "fk_closure": FK_CLOSURE_SQL,
+    "denormalize": DENORMALIZE_SQL,
+    "reconcile": RECONCILE_SQL,
+    "dataset_audit": DATASET_AUDIT_SQL,
+}
