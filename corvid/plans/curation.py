@@ -10,6 +10,7 @@ from corvid.operators import labels as lb
 from corvid.operators import sampling as sp
 from corvid.session import job_dir
 from corvid.sources.tables import Catalog
+from corvid.plans.labels import FILENAME_LABEL_CTES
 
 
 def labeled_items(cat: Catalog) -> DataFrame:
@@ -174,3 +175,31 @@ def build_hierarchy(spark: SparkSession, root: str, out: str | None = None) -> D
         F.lit(1).cast("long").alias("added_in"), F.lit(None).cast("long").alias("removed_in"))
     members.write.mode("overwrite").parquet(f"{target}/members")
     return written
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SEEDED_SHUFFLE_SQL = FILENAME_LABEL_CTES + """
+SELECT asset_id AS item_id, label,
+       row_number() OVER (ORDER BY md5('42:' || CAST(asset_id AS VARCHAR)), asset_id) AS position
+FROM named WHERE label IS NOT NULL"""
+
+MINIBATCHES_SQL = FILENAME_LABEL_CTES + """,
+items AS (
+  SELECT asset_id AS item_id, CASE WHEN starts_with(filename, 'train_') THEN 'train' ELSE 'test' END AS role
+  FROM named WHERE label IS NOT NULL AND (starts_with(filename, 'train_') OR starts_with(filename, 'test_'))),
+ordered AS (
+  SELECT item_id, role,
+         CASE WHEN role = 'train'
+              THEN row_number() OVER (PARTITION BY role ORDER BY md5('42:' || CAST(item_id AS VARCHAR)), item_id)
+              ELSE row_number() OVER (PARTITION BY role ORDER BY item_id) END AS pos
+  FROM items)
+SELECT role, CAST((pos - 1) // 64 AS INTEGER) AS batch, list(item_id ORDER BY pos) AS item_ids,
+       CAST(count(*) AS INTEGER) AS size
+FROM ordered GROUP BY role, (pos - 1) // 64"""
+
+REFERENCE_SQL = {
+    "seeded_shuffle": SEEDED_SHUFFLE_SQL,
+    "minibatches": MINIBATCHES_SQL,
+}

@@ -15,6 +15,7 @@ from corvid.functions.graph import reachable
 from corvid.operators import datasets as ds
 from corvid.operators import labels as lb
 from corvid.operators.evaluation import ground_truth_labels
+from corvid.plans.evaluation import GROUND_TRUTH_CTES
 from corvid.session import job_dir
 from corvid.sources.tables import Catalog
 
@@ -388,7 +389,20 @@ SELECT l.dataset_id,
        (SELECT max(c) FROM per_class p WHERE p.dataset_id = l.dataset_id) AS max_class
 FROM labeled l"""
 
+LABELED_EXAMPLES_SQL = (DATASET_CTES.replace("d AS (SELECT min(dataset_id) AS id FROM datasets WHERE name = 'complete')",
+                                              "d AS (SELECT min(dataset_id) AS id FROM datasets WHERE name = 'split')")
+                        + "," + GROUND_TRUTH_CTES.replace("WITH fsum", "fsum", 1) + """,
+leaf_items AS (
+  SELECT DISTINCT f.leaf_role AS role, c.element_id AS item_id
+  FROM flat f JOIN cur_all c ON c.dataset_id = f.leaf_id
+  WHERE f.root_id = (SELECT id FROM d) AND f.leaf_role IN ('training', 'testing')
+    AND c.element_table = 'Image')
+SELECT i.role, i.item_id, t.true_label AS label
+FROM leaf_items i LEFT JOIN truth t USING (item_id)
+WHERE i.role = 'testing' OR t.true_label IS NOT NULL""")
+
 REFERENCE_SQL = {
+    "labeled_examples": LABELED_EXAMPLES_SQL,
     "dataset_role": DATASET_ROLE_SQL,
     "members_as_of": MEMBERS_AS_OF_SQL,
     "version_diff": VERSION_DIFF_SQL,
