@@ -40,7 +40,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], bucket: Column,
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     joined = b.join(offsets, [*keys, "_bkt"])
     out = joined.withColumns({n: F.col(f"_o_{n}") + F.sum(tmp[n]).over(upto) for n in sums})
-    return out.drop("_bkt", *tmp.values(), *[f"_o_{n}" for n in sums])
+    return out.select(*[c for c in df.columns if c not in sums], *sums)
 
 
 def seeded_rank(df: DataFrame, keys: Sequence[str], id_col: str, seed: int,
