@@ -154,7 +154,7 @@ def leaf_items(datasets: DataFrame, members: DataFrame, root_id: int,
     leaves = (flatten_splits(datasets, members, roots).where(F.col("leaf_role").isin(*roles))
               .select(F.col("leaf_id").alias("dataset_id"), F.col("leaf_role").alias("role")))
     cur = current_members(members, datasets).where(F.col("element_table") == "Image")
-    return (cur.join(F.broadcast(leaves), "dataset_id")  # leaves: datasets, not items
+    return (cur.join(leaves, "dataset_id")
             .select("role", F.col("element_id").alias("item_id")).distinct())
 
 

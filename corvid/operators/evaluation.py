@@ -48,15 +48,27 @@ def ground_truth_run(features: DataFrame) -> DataFrame:
             .limit(1).select("run_id"))
 
 
+def ground_truth_run_id(features: DataFrame) -> int | None:
+    """The ground-truth run id as one value on the driver (None when empty)."""
+    row = ground_truth_run(features).first()
+    return None if row is None else int(row[0])
+
+
 def ground_truth_rows(features: DataFrame) -> DataFrame:
-    """Rows of the ground-truth run with a null confidence, as stored."""
-    run = F.broadcast(ground_truth_run(features))  # exactly one row
-    return features.join(run, "run_id", "left_semi").where(F.col("confidence").isNull())
+    """Rows of the ground-truth run with a null confidence, as stored.
+
+    The run is resolved first and applied as a literal filter, which reaches
+    the Parquet scan (and prunes run partitions of a partitioned store).
+    """
+    run = ground_truth_run_id(features)
+    if run is None:
+        return features.limit(0)
+    return features.where((F.col("run_id") == F.lit(run).cast("long")) & F.col("confidence").isNull())
 
 
 def ground_truth_labels(features: DataFrame, terms: DataFrame) -> DataFrame:
     """(item_id, true_label): cleaned class names; items with two classes dropped."""
-    names = F.broadcast(image_classes(terms).select(F.col("name").alias("true_label")))
+    names = image_classes(terms).select(F.col("name").alias("true_label"))
     rows = (ground_truth_rows(features)
             .select("item_id", clean_label("label").alias("true_label"))
             .join(names, "true_label", "left_semi"))
@@ -128,7 +140,7 @@ def one_vs_rest(matched: DataFrame, classes: DataFrame) -> DataFrame:
     probs = [c for c in matched.columns if c.startswith(PROB_PREFIX)]
     long = matched.unpivot(["run_id", "item_id", "true_label"], probs, "_col", "score")
     long = long.withColumn("class", F.substring("_col", len(PROB_PREFIX) + 1, 1 << 20))
-    return (long.join(F.broadcast(classes.select("class")), "class", "left_semi")
+    return (long.join(classes.select("class"), "class", "left_semi")
             .select("run_id", "item_id", "class", "score",
                     (F.col("true_label") == F.col("class")).alias("positive")))
 

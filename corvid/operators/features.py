@@ -57,25 +57,38 @@ def select_by_workflow(features: DataFrame, runs: DataFrame, workflows: DataFram
                        workflow_name: str) -> DataFrame:
     """Newest value per item among runs of every version of one workflow."""
     wf = workflows.where(F.col("name") == workflow_name).select("workflow_id")
-    run_ids = runs.join(F.broadcast(wf), "workflow_id", "left_semi").select("run_id")
-    chosen = select_newest(features.join(F.broadcast(run_ids), "run_id", "left_semi"))
+    run_ids = runs.join(wf, "workflow_id", "left_semi").select("run_id")
+    chosen = select_newest(features.join(run_ids, "run_id", "left_semi"))
     return chosen.select("item_id", "run_id", "label", "confidence")
 
 
 def select_custom(features: DataFrame, selector: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
-                  order: list[Column] | None = None) -> DataFrame:
+                  order: list[Column] | None = None, combinable: bool = True,
+                  salt_buckets: int = 64) -> DataFrame:
     """Resolve each item's values with a caller's rule.
 
     A rule given as an ordering (``order``, first row wins) stays in the
-    JVM.  Opaque Python code (``selector``: all values of one item in, the
-    chosen rows out) runs per item with ``applyInPandas``; one item's values
-    are a handful of rows.
+    JVM.  Opaque Python code (``selector``: values of one item in, the chosen
+    rows out) runs with ``applyInPandas``.  When the selector can be applied
+    to any subset and then again to the winners (``combinable``, true for
+    "pick the best row" rules), it first runs per item and salt bucket, so an
+    item holding a large share of the rows is split across tasks; the second
+    round sees at most ``salt_buckets`` rows per item.
     """
     if selector is None:
         w = Window.partitionBy("item_id").orderBy(*(order or newest_order()))
         return (features.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
                 .select(*FEATURE_COLUMNS))
-    return features.groupBy("item_id").applyInPandas(selector, schema=features.schema)
+    schema = features.schema
+    if not combinable:
+        return features.groupBy("item_id").applyInPandas(selector, schema=schema)
+    salted = features.withColumn("_salt", F.pmod(F.xxhash64(*features.columns), F.lit(salt_buckets)))
+
+    def first_round(pdf: pd.DataFrame) -> pd.DataFrame:
+        return selector(pdf.drop(columns="_salt"))
+
+    winners = salted.groupBy("item_id", "_salt").applyInPandas(first_round, schema=schema)
+    return winners.groupBy("item_id").applyInPandas(selector, schema=schema)
 
 
 def highest_confidence(values: pd.DataFrame) -> pd.DataFrame:
@@ -94,6 +107,6 @@ def prediction_values(predictions: DataFrame, run_id: int) -> DataFrame:
 
 def check_terms(values: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) by exact image-class name; the vocabulary is broadcast."""
-    names = F.broadcast(image_classes(terms).select(F.col("name").alias("label")))
+    names = image_classes(terms).select(F.col("name").alias("label"))
     return (values.join(names, "label", "left_semi"),
             values.join(names, "label", "left_anti"))

@@ -38,7 +38,7 @@ def with_filename_label(df: DataFrame, terms: DataFrame, filename: str = "filena
     parts = F.split(basename(filename), "_")
     candidate = F.when((F.size(parts) >= 3) & F.get(parts, 0).isin("train", "test"),
                        F.get(parts, 1))
-    classes = F.broadcast(image_classes(terms).select(F.col("name").alias("_cls")))
+    classes = image_classes(terms).select(F.col("name").alias("_cls"))
     out = (df.withColumn("_cand", candidate).withColumn("_split", F.get(parts, 0))
            .join(classes, F.col("_cand") == F.col("_cls"), "left"))
     return (out.withColumn("split", F.when(F.col("_cls").isNotNull(), F.col("_split")))
@@ -90,8 +90,8 @@ def canonical_filename(images: DataFrame, terms: DataFrame) -> DataFrame:
     Rows with a null or out-of-range class index, or a batch that is neither
     a training nor the test batch, are dropped.
     """
-    classes = F.broadcast(image_classes(terms).select(
-        F.col("name").alias("label"), F.col("ordinal").alias("_ord")))
+    classes = image_classes(terms).select(
+        F.col("name").alias("label"), F.col("ordinal").alias("_ord"))
     rows = (images.select("filename", "batch", "label_index").distinct()
             .withColumn("split", batch_split("batch"))
             .where(F.col("split").isNotNull() & F.col("label_index").between(0, 9)))
@@ -110,8 +110,8 @@ def missing_files(images: DataFrame, assets: DataFrame, terms: DataFrame) -> Dat
 
 def attach_labels(images: DataFrame, assets: DataFrame, terms: DataFrame) -> DataFrame:
     """Match raw images to Image assets on (split, stem), attaching the class name."""
-    classes = F.broadcast(image_classes(terms).select(
-        F.col("name").alias("label"), F.col("ordinal").alias("_ord")))
+    classes = image_classes(terms).select(
+        F.col("name").alias("label"), F.col("ordinal").alias("_ord"))
     img = (images.select("filename", "batch", "label_index").distinct()
            .where(F.col("label_index").between(0, 9))
            .withColumn("split", batch_split("batch")).where(F.col("split").isNotNull())
@@ -164,7 +164,7 @@ def resolve_terms(features: DataFrame, terms: DataFrame) -> DataFrame:
                  .groupBy("_key").agg(F.min_by("name", "ordinal").alias("term")))
     raw = features.select(F.col("label").alias("raw_label")).where(F.col("raw_label").isNotNull()).distinct()
     return (raw.withColumn("_key", clean_label("raw_label"))
-            .join(F.broadcast(spellings), "_key", "left").select("raw_label", "term"))
+            .join(spellings, "_key", "left").select("raw_label", "term"))
 
 
 def encode_labels(predictions: DataFrame, terms: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def encode_labels(predictions: DataFrame, terms: DataFrame) -> DataFrame:
 
     A name outside the vocabulary fails the job with an error naming it.
     """
-    classes = F.broadcast(image_classes(terms))
+    classes = image_classes(terms)
     names = predictions.select("predicted_class").distinct()
     joined = names.join(classes, F.col("predicted_class") == F.col("name"), "left")
     checked = F.when(F.col("ordinal").isNull(),
@@ -185,7 +185,7 @@ def encode_labels(predictions: DataFrame, terms: DataFrame) -> DataFrame:
 def decode_labels(df: DataFrame, terms: DataFrame, index_col: str = "class_index",
                   name: str = "class_name") -> DataFrame:
     """Inverse of :func:`encode_labels`: class index back to its name."""
-    classes = F.broadcast(image_classes(terms).select(F.col("name").alias(name), F.col("ordinal").alias("_o")))
+    classes = image_classes(terms).select(F.col("name").alias(name), F.col("ordinal").alias("_o"))
     return df.join(classes, F.col(index_col) == F.col("_o"), "left").drop("_o")
 
 
@@ -207,7 +207,7 @@ def label_agreement(features: DataFrame, terms: DataFrame) -> DataFrame:
     set) and counted per signature; run pairs are then formed once per
     distinct signature, not once per item.
     """
-    names = F.broadcast(image_classes(terms).select(F.col("name").alias("label")))
+    names = image_classes(terms).select(F.col("name").alias("label"))
     rows = (features.where(F.col("confidence").isNull())
             .select("item_id", "run_id", clean_label("label").alias("label"))
             .join(names, "label", "left_semi").distinct())

@@ -37,7 +37,7 @@ def _parent(runs: DataFrame, run_edges: DataFrame, parent: int | None) -> DataFr
 
 def children_of(runs: DataFrame, run_edges: DataFrame, parent: int | None = None) -> DataFrame:
     """(parent_id, child_id): distinct children of one parent (default: latest)."""
-    p = F.broadcast(_parent(runs, run_edges, parent).withColumnRenamed("run_id", "parent_id"))
+    p = _parent(runs, run_edges, parent).withColumnRenamed("run_id", "parent_id")
     return run_edges.join(p, "parent_id").select("parent_id", "child_id").distinct()
 
 
