@@ -106,7 +106,7 @@ def prediction_values(predictions: DataFrame, run_id: int) -> DataFrame:
 
 
 def check_terms(values: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) by exact image-class name; the vocabulary is broadcast."""
+    """(accepted, rejected) by exact image-class name."""
     names = image_classes(terms).select(F.col("name").alias("label"))
     return (values.join(names, "label", "left_semi"),
             values.join(names, "label", "left_anti"))

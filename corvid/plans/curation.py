@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from corvid.operators import labels as lb
 from corvid.operators import sampling as sp
-from corvid.session import job_dir
+from corvid.session import checkpoint_root, job_dir
 from corvid.sources.tables import Catalog
 from corvid.plans.labels import FILENAME_LABEL_CTES
 
@@ -48,8 +48,9 @@ SMALL_SIZE = 500
 SIDE_SEEDS = {"train": 42, "test": 43}
 
 
-def small_subset_frame(cat: Catalog, size: int = SMALL_SIZE) -> DataFrame:
-    sides = lb.partition_by_prefix(cat.assets, cat.terms)
+def small_subset_frame(cat: Catalog, size: int = SMALL_SIZE, sides: DataFrame | None = None) -> DataFrame:
+    if sides is None:
+        sides = lb.partition_by_prefix(cat.assets, cat.terms)
     counts = sp.class_sizes(sides, "side")
     parts = []
     for side, seed in SIDE_SEEDS.items():
@@ -110,10 +111,13 @@ HIERARCHY_SCHEMA = T.StructType([
 
 def hierarchy_frame(cat: Catalog) -> DataFrame:
     """Memberships and links of the curated datasets (not yet written)."""
-    sides = lb.partition_by_prefix(cat.assets, cat.terms).select("asset_id", "side", "label")
+    # Every dataset below is cut from the same labeled sides: write them once
+    # to the checkpoint folder and read them from there.
+    checkpoint_root(cat.spark)
+    sides = lb.partition_by_prefix(cat.assets, cat.terms).select("asset_id", "side", "label").checkpoint()
     train_items = (sides.where((F.col("side") == "train") & F.col("label").isNotNull())
                    .select(F.col("asset_id").alias("item_id"), "label"))
-    small = small_subset_frame(cat)
+    small = small_subset_frame(cat, sides=sides)
 
     def items(name: str, df: DataFrame, id_col: str, types: list[str]) -> DataFrame:
         return df.select(F.lit(name).alias("dataset"),
