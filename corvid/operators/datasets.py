@@ -9,7 +9,7 @@ level with joins, each level checkpointed to cut the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.text import clean_label, non_empty
@@ -246,3 +246,43 @@ def dataset_audit(datasets: DataFrame, members: DataFrame, features: DataFrame)
             .select("dataset_id", F.coalesce("n_members", zero).alias("n_members"),
                     F.coalesce("n_unlabeled", zero).alias("n_unlabeled"),
                     F.coalesce("n_classes", zero).alias("n_classes"), "min_class", "max_class"))
+
+
+def class_balance(datasets: DataFrame, members: DataFrame, truth: DataFrame) -> DataFrame:
+    """Per dataset and class: image members now and one version earlier, against an even quota.
+
+    Every dataset is read at its own ``version_seq`` and at ``version_seq - 1``
+    in one pass over ``members``: each member row carries one flag per
+    version.  Rows are joined to the truth on the item first, so the per-item
+    de-duplication that follows reuses the join's partitioning, and only the
+    small (dataset, class) table is shuffled after that.  Members without
+    ground truth form the row whose class is null.  The quota is the labeled
+    members now divided evenly (rounded down) over the classes present now;
+    ``gap`` is a class's distance from it and ``change`` its movement since
+    the previous version.
+    """
+    seqs = datasets.select("dataset_id", "version_seq").distinct()
+    now = F.col("version_seq")
+    rows = (members.where((F.col("element_table") == "Image") & F.col("element_id").isNotNull())
+            .join(seqs, "dataset_id")
+            .select("dataset_id", F.col("element_id").alias("item_id"),
+                    F.coalesce(in_version(now), F.lit(False)).alias("_now"),
+                    F.coalesce(in_version(now - 1), F.lit(False)).alias("_before")))
+    labels = truth.select("item_id", F.col("true_label").alias("class"))
+    per_item = (rows.join(labels, "item_id", "left")
+                .groupBy("dataset_id", "item_id", "class")
+                .agg(F.bool_or("_now").alias("_now"), F.bool_or("_before").alias("_before")))
+    counts = (per_item.groupBy("dataset_id", "class")
+              .agg(F.count_if("_now").alias("n_current"), F.count_if("_before").alias("n_previous"))
+              .where((F.col("n_current") > 0) | (F.col("n_previous") > 0)))
+    # The window spans one dataset's class rows: at most the vocabulary plus one.
+    w = Window.partitionBy("dataset_id")
+    labeled = F.col("class").isNotNull()
+    total = F.sum(F.when(labeled, F.col("n_current"))).over(w)
+    present = F.count(F.when(labeled & (F.col("n_current") > 0), F.lit(1))).over(w)
+    quota = F.when(labeled & (present > 0), F.floor(total / present)).cast("long")
+    names = datasets.select("dataset_id", "name", "version_seq").distinct()
+    return (counts.withColumn("quota", quota).join(names, "dataset_id")
+            .select("dataset_id", "name", "version_seq", "class", "n_current", "n_previous",
+                    (F.col("n_current") - F.col("n_previous")).alias("change"), "quota",
+                    (F.col("n_current") - F.col("quota")).alias("gap")))

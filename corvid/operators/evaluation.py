@@ -313,3 +313,82 @@ def rank_runs(run_edges: DataFrame, micro: DataFrame) -> DataFrame:
     scored = edges.join(micro.where(F.col("auc_micro").isNotNull()), "run_id")
     w = Window.partitionBy("parent_id").orderBy(F.col("auc_micro").desc())
     return scored.select("parent_id", "run_id", "auc_micro", F.rank().over(w).cast("int").alias("rank"))
+
+
+def sweep_order(run_edges: DataFrame, runs: DataFrame, predictions: DataFrame) -> DataFrame:
+    """(parent_id, run_id, previous_run_id): each scored child of a sweep with
+    the scored child created just before it (ties by run id; runs without a
+    creation time last).  The first scored child has no predecessor and is
+    left out.  The window spans one sweep's children, a run-table-sized set.
+    """
+    children = run_edges.select("parent_id", F.col("child_id").alias("run_id")).distinct()
+    created = runs.groupBy("run_id").agg(F.min("created_at").alias("created_at"))
+    scored = predictions.select("run_id").distinct()
+    w = Window.partitionBy("parent_id").orderBy(F.col("created_at").asc_nulls_last(), "run_id")
+    ordered = children.join(created, "run_id").join(scored, "run_id", "left_semi")
+    return (ordered.select("parent_id", "run_id", F.lag("run_id").over(w).alias("previous_run_id"))
+            .where(F.col("previous_run_id").isNotNull()))
+
+
+def item_predictions(predictions: DataFrame) -> DataFrame:
+    """One prediction per (run_id, image_rid): the most confident row, then the
+    largest class name, when a file holds several rows for one item.
+
+    ``row_number() == 1`` lets Spark cut each group to one row before the
+    shuffle as well as after it.
+    """
+    w = Window.partitionBy("run_id", "image_rid").orderBy(
+        F.col("confidence").desc_nulls_last(), F.col("predicted_class").desc_nulls_last())
+    return (predictions.select("run_id", "image_rid", "predicted_class", "confidence",
+                               F.row_number().over(w).alias("_r"))
+            .where(F.col("_r") == 1).drop("_r"))
+
+
+def sweep_prediction_pairs(run_edges: DataFrame, runs: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Every item scored by a sweep run or by the run before it, side by side.
+
+    Runs are compared with their predecessor only, so the work is linear in the
+    number of runs, not quadratic.  Both sides are keyed by (sweep, run, item),
+    so a run holding most predictions is still spread over its items.
+    ``_now`` / ``_before`` mark which side scored the item.
+    """
+    order = sweep_order(run_edges, runs, predictions)
+    best = item_predictions(predictions)
+    now = best.join(order, "run_id").withColumn("_now", F.lit(True))
+    before = (best.select(F.col("run_id").alias("previous_run_id"), "image_rid",
+                          F.col("predicted_class").alias("previous_class"),
+                          F.col("confidence").alias("previous_confidence"))
+              .join(order, "previous_run_id").withColumn("_before", F.lit(True)))
+    keys = ["parent_id", "run_id", "previous_run_id", "image_rid"]
+    return now.join(before, keys, "full").select(
+        *keys, "previous_class", "predicted_class", "previous_confidence", "confidence",
+        F.coalesce("_now", F.lit(False)).alias("_now"), F.coalesce("_before", F.lit(False)).alias("_before"))
+
+
+def prediction_changes(pairs: DataFrame) -> DataFrame:
+    """Items scored by both runs of a pair whose predicted class differs."""
+    both = F.col("_now") & F.col("_before")
+    return (pairs.where(both & ~F.col("predicted_class").eqNullSafe(F.col("previous_class")))
+            .select("parent_id", "run_id", "previous_run_id", F.col("image_rid").alias("item_id"),
+                    "previous_class", "predicted_class", "previous_confidence", "confidence",
+                    (F.col("confidence") - F.col("previous_confidence")).alias("confidence_change")))
+
+
+def prediction_drift(pairs: DataFrame) -> DataFrame:
+    """Per pair of consecutive sweep runs: items both scored, items whose class
+    changed (and their share), items only one of them scored, and the mean
+    and mean absolute change of confidence over the items both scored."""
+    both = F.col("_now") & F.col("_before")
+    changed = both & ~F.col("predicted_class").eqNullSafe(F.col("previous_class"))
+    delta = F.when(both, F.col("confidence") - F.col("previous_confidence"))
+    return (pairs.groupBy("parent_id", "run_id", "previous_run_id").agg(
+        F.count_if(both).alias("n_both"),
+        F.count_if(changed).alias("n_changed"),
+        F.count_if(~F.col("_before")).alias("n_only_current"),
+        F.count_if(~F.col("_now")).alias("n_only_previous"),
+        F.avg(delta).alias("mean_confidence_change"),
+        F.avg(F.abs(delta)).alias("mean_abs_confidence_change"))
+        .withColumn("changed_share", F.try_divide(F.col("n_changed").cast("double"), F.col("n_both")))
+        .select("parent_id", "run_id", "previous_run_id", "n_both", "n_changed", "changed_share",
+                "n_only_current", "n_only_previous", "mean_confidence_change",
+                "mean_abs_confidence_change"))

@@ -161,6 +161,17 @@ def dataset_audit(spark: SparkSession, root: str) -> DataFrame:
     return ds.dataset_audit(cat.datasets, cat.members, cat.features)
 
 
+def class_balance_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and true class: members at the current and the previous
+    version, the even quota and each class's gap from it.
+
+    Curated datasets are meant to be class-balanced; a class whose gap or
+    change moves between versions shows that curation has drifted.
+    """
+    cat = Catalog(spark, root)
+    return ds.class_balance(cat.datasets, cat.members, ground_truth_labels(cat.features, cat.terms))
+
+
 EXPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("n_rows", T.LongType())])
 
@@ -401,7 +412,37 @@ SELECT i.role, i.item_id, t.true_label AS label
 FROM leaf_items i LEFT JOIN truth t USING (item_id)
 WHERE i.role = 'testing' OR t.true_label IS NOT NULL""")
 
+CLASS_BALANCE_REPORT_SQL = GROUND_TRUTH_CTES + r""",
+flagged AS (
+  SELECT m.dataset_id, m.element_id AS item_id,
+         coalesce(m.added_in <= x.version_seq
+                  AND (m.removed_in IS NULL OR x.version_seq < m.removed_in), false) AS now_in,
+         coalesce(m.added_in <= x.version_seq - 1
+                  AND (m.removed_in IS NULL OR x.version_seq - 1 < m.removed_in), false) AS before_in
+  FROM members m JOIN (SELECT DISTINCT dataset_id, version_seq FROM datasets) x USING (dataset_id)
+  WHERE m.element_table = 'Image' AND m.element_id IS NOT NULL),
+per_item AS (
+  SELECT dataset_id, item_id, bool_or(now_in) AS now_in, bool_or(before_in) AS before_in
+  FROM flagged GROUP BY dataset_id, item_id),
+counts AS (
+  SELECT p.dataset_id, t.true_label AS class,
+         count(*) FILTER (WHERE p.now_in) AS n_current,
+         count(*) FILTER (WHERE p.before_in) AS n_previous
+  FROM per_item p LEFT JOIN truth t USING (item_id)
+  GROUP BY p.dataset_id, t.true_label),
+kept AS (SELECT * FROM counts WHERE n_current > 0 OR n_previous > 0),
+quota AS (
+  SELECT dataset_id, sum(n_current) AS labeled, count(*) FILTER (WHERE n_current > 0) AS k
+  FROM kept WHERE class IS NOT NULL GROUP BY dataset_id),
+with_quota AS (
+  SELECT c.*, CASE WHEN c.class IS NOT NULL AND q.k > 0 THEN CAST(q.labeled // q.k AS BIGINT) END AS quota
+  FROM kept c LEFT JOIN quota q USING (dataset_id))
+SELECT c.dataset_id, x.name, x.version_seq, c.class, c.n_current, c.n_previous,
+       c.n_current - c.n_previous AS change, c.quota, c.n_current - c.quota AS gap
+FROM with_quota c JOIN (SELECT DISTINCT dataset_id, name, version_seq FROM datasets) x USING (dataset_id)"""
+
 REFERENCE_SQL = {
+    "class_balance_report": CLASS_BALANCE_REPORT_SQL,
     "labeled_examples": LABELED_EXAMPLES_SQL,
     "dataset_role": DATASET_ROLE_SQL,
     "members_as_of": MEMBERS_AS_OF_SQL,

@@ -132,6 +132,20 @@ def rank_runs(spark: SparkSession, root: str) -> DataFrame:
     return ev.rank_runs(cat.run_edges, ev.auc_micro(cat.predictions, _counts(cat)))
 
 
+def prediction_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per sweep, items whose predicted class changed from one run to the next."""
+    cat = Catalog(spark, root)
+    return ev.prediction_changes(ev.sweep_prediction_pairs(cat.run_edges, cat.runs, cat.predictions))
+
+
+def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of consecutive sweep runs: how many predictions changed class
+    and how confidence moved, showing how sensitive predictions are to the
+    parameters the sweep varies."""
+    cat = Catalog(spark, root)
+    return ev.prediction_drift(ev.sweep_prediction_pairs(cat.run_edges, cat.runs, cat.predictions))
+
+
 def confidence_filter(spark: SparkSession, root: str, threshold: float = 0.0) -> DataFrame:
     """Predictions at or above a confidence threshold."""
     return ev.confidence_filter(Catalog(spark, root).predictions, threshold)
@@ -363,6 +377,62 @@ SELECT e.parent_id, e.run_id, m.auc_micro,
        CAST(rank() OVER (PARTITION BY e.parent_id ORDER BY m.auc_micro DESC) AS INTEGER) AS rank
 FROM edges e JOIN micro m USING (run_id) WHERE m.auc_micro IS NOT NULL"""
 
+SWEEP_PAIR_CTES = r"""
+WITH created AS (SELECT run_id, min(created_at) AS created_at FROM runs GROUP BY run_id),
+children AS (SELECT DISTINCT parent_id, child_id AS run_id FROM run_edges),
+ordered AS (
+  SELECT c.parent_id, c.run_id,
+         lag(c.run_id) OVER (PARTITION BY c.parent_id ORDER BY r.created_at ASC NULLS LAST, c.run_id)
+           AS previous_run_id
+  FROM children c JOIN created r USING (run_id)
+  WHERE c.run_id IN (SELECT run_id FROM predictions)),
+sweep_order AS (SELECT * FROM ordered WHERE previous_run_id IS NOT NULL),
+best AS (
+  SELECT run_id, image_rid, predicted_class, confidence FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, image_rid
+                                 ORDER BY confidence DESC NULLS LAST, predicted_class DESC NULLS LAST) AS r
+    FROM predictions) WHERE r = 1),
+now_side AS (
+  SELECT o.parent_id, o.run_id, o.previous_run_id, b.image_rid, b.predicted_class, b.confidence
+  FROM best b JOIN sweep_order o USING (run_id)),
+before_side AS (
+  SELECT o.parent_id, o.run_id, o.previous_run_id, b.image_rid,
+         b.predicted_class AS previous_class, b.confidence AS previous_confidence
+  FROM best b JOIN sweep_order o ON b.run_id = o.previous_run_id),
+pairs AS (
+  SELECT coalesce(n.parent_id, p.parent_id) AS parent_id, coalesce(n.run_id, p.run_id) AS run_id,
+         coalesce(n.previous_run_id, p.previous_run_id) AS previous_run_id,
+         coalesce(n.image_rid, p.image_rid) AS image_rid,
+         p.previous_class, n.predicted_class, p.previous_confidence, n.confidence,
+         n.run_id IS NOT NULL AS now_in, p.run_id IS NOT NULL AS before_in
+  FROM now_side n FULL JOIN before_side p
+    ON n.parent_id = p.parent_id AND n.run_id = p.run_id
+   AND n.previous_run_id = p.previous_run_id AND n.image_rid = p.image_rid)"""
+
+PREDICTION_CHANGES_SQL = SWEEP_PAIR_CTES + r"""
+SELECT parent_id, run_id, previous_run_id, image_rid AS item_id, previous_class, predicted_class,
+       previous_confidence, confidence, confidence - previous_confidence AS confidence_change
+FROM pairs
+WHERE now_in AND before_in AND predicted_class IS DISTINCT FROM previous_class"""
+
+PREDICTION_DRIFT_SQL = SWEEP_PAIR_CTES + r""",
+agg AS (
+  SELECT parent_id, run_id, previous_run_id,
+         count(*) FILTER (WHERE now_in AND before_in) AS n_both,
+         count(*) FILTER (WHERE now_in AND before_in
+                          AND predicted_class IS DISTINCT FROM previous_class) AS n_changed,
+         count(*) FILTER (WHERE NOT before_in) AS n_only_current,
+         count(*) FILTER (WHERE NOT now_in) AS n_only_previous,
+         avg(confidence - previous_confidence) FILTER (WHERE now_in AND before_in)
+           AS mean_confidence_change,
+         avg(abs(confidence - previous_confidence)) FILTER (WHERE now_in AND before_in)
+           AS mean_abs_confidence_change
+  FROM pairs GROUP BY parent_id, run_id, previous_run_id)
+SELECT parent_id, run_id, previous_run_id, n_both, n_changed,
+       CAST(n_changed AS DOUBLE) / nullif(n_both, 0) AS changed_share,
+       n_only_current, n_only_previous, mean_confidence_change, mean_abs_confidence_change
+FROM agg"""
+
 METRICS_TABLE_SQL = SCORE_COUNT_CTES + """,
 acc AS (
   SELECT p.run_id, count(t.true_label) AS n_samples,

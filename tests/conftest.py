@@ -34,6 +34,11 @@ def sf_dir() -> str:
     return os.path.join(data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_dir(), "odd")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return os.path.join(data_dir(), "sf0.001")
