@@ -392,3 +392,22 @@ def prediction_drift(pairs: DataFrame) -> DataFrame:
         .select("parent_id", "run_id", "previous_run_id", "n_both", "n_changed", "changed_share",
                 "n_only_current", "n_only_previous", "mean_confidence_change",
                 "mean_abs_confidence_change"))
+
+
+def evaluation_summary(predictions: DataFrame, truth: DataFrame, truth_run: int | None) -> DataFrame:
+    """One row: the ground-truth run, its usable labels, the classes they name
+    and the runs whose predictions are scored.
+
+    The run ids are reduced to distinct values before the final aggregate, and
+    both sides meet in one union-then-aggregate, so the row exists even when
+    a side is empty.
+    """
+    labels = truth.select(F.col("true_label"), F.lit(None).cast("long").alias("run_id"),
+                          F.lit(True).alias("_t"))
+    runs = (predictions.select("run_id").where(F.col("run_id").isNotNull()).distinct()
+            .select(F.lit(None).cast("string").alias("true_label"), "run_id", F.lit(False).alias("_t")))
+    return labels.unionByName(runs).agg(
+        F.lit(truth_run).cast("long").alias("ground_truth_run_id"),
+        F.count_if("_t").alias("n_truth_labels"),
+        F.count_distinct("true_label").alias("n_classes"),
+        F.count("run_id").alias("n_runs"))

@@ -132,6 +132,13 @@ def rank_runs(spark: SparkSession, root: str) -> DataFrame:
     return ev.rank_runs(cat.run_edges, ev.auc_micro(cat.predictions, _counts(cat)))
 
 
+def evaluation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The header of an evaluation: which run gave the ground truth, how many
+    labels and classes it holds, and how many runs were scored against it."""
+    cat = Catalog(spark, root)
+    return ev.evaluation_summary(cat.predictions, _truth(cat), ev.ground_truth_run_id(cat.features))
+
+
 def prediction_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per sweep, items whose predicted class changed from one run to the next."""
     cat = Catalog(spark, root)
@@ -377,6 +384,12 @@ SELECT e.parent_id, e.run_id, m.auc_micro,
        CAST(rank() OVER (PARTITION BY e.parent_id ORDER BY m.auc_micro DESC) AS INTEGER) AS rank
 FROM edges e JOIN micro m USING (run_id) WHERE m.auc_micro IS NOT NULL"""
 
+EVALUATION_SUMMARY_SQL = GROUND_TRUTH_CTES + """
+SELECT (SELECT run_id FROM gt_run) AS ground_truth_run_id,
+       (SELECT count(*) FROM truth) AS n_truth_labels,
+       (SELECT count(*) FROM classes) AS n_classes,
+       (SELECT count(DISTINCT run_id) FROM predictions) AS n_runs"""
+
 SWEEP_PAIR_CTES = r"""
 WITH created AS (SELECT run_id, min(created_at) AS created_at FROM runs GROUP BY run_id),
 children AS (SELECT DISTINCT parent_id, child_id AS run_id FROM run_edges),

@@ -82,3 +82,16 @@ def test_confusion_cells_and_recall(spark):
     assert cm.count() == 9 and sum(r["n"] for r in cm.collect()) == 3
     recall = {(r["true_class"], r["predicted_class"]): r["share"] for r in ev.confusion_recall(cm).collect()}
     assert recall[("a", "a")] == 0.5 and recall[("b", "b")] == 1.0 and recall[("c", "c")] is None
+
+
+def test_evaluation_summary_has_one_row_when_empty(spark):
+    preds = spark.createDataFrame([], "run_id bigint, image_rid bigint")
+    truth = spark.createDataFrame([], "item_id bigint, true_label string")
+    rows = ev.evaluation_summary(preds, truth, None).collect()
+    assert [tuple(r) for r in rows] == [(None, 0, 0, 0)]
+
+
+def test_evaluation_summary_counts_distinct_runs_and_classes(spark):
+    preds = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (None, 7)], "run_id bigint, image_rid bigint")
+    truth = spark.createDataFrame([(5, "a"), (6, "a"), (7, "b")], "item_id bigint, true_label string")
+    assert tuple(ev.evaluation_summary(preds, truth, 9).collect()[0]) == (9, 3, 2, 2)
