@@ -7,12 +7,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "corvid", **conf: str) -> SparkSession:
-    """A session with the settings the library assumes: UTC, AQE, no UI."""
+    """A session with the settings the library assumes: UTC, AQE, no UI.
+
+    ``master`` and ``shuffle_partitions`` are applied only when given: under
+    spark-submit the cluster names the master, and the shuffle width stays the
+    cluster's own (adaptive execution coalesces small partitions at run time,
+    so the width should be sized for the largest shuffle, not the smallest).
+    Local runs and tests pass both.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
