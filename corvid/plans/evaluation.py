@@ -232,7 +232,9 @@ def metrics_table(spark: SparkSession, root: str, out: str | None = None) -> Dat
     counts = _counts(cat, truth).checkpoint()
     frame = metrics_frame(cat, truth, counts)
     target = out or job_dir(spark, "metrics_table")
-    frame.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    # One file: the rows (one per run) meet in one writer task, while every
+    # stage before the write keeps its full parallelism.
+    frame.repartition(1).write.mode("overwrite").option("header", True).csv(target)
     return spark.read.schema(frame.schema).option("header", True).option("enforceSchema", False).csv(target)
 
 
