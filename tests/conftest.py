@@ -59,7 +59,7 @@ def duck_connection(root: str):
 
 
 def norm(v):
-    """A comparable form of one value: floats to 9 significant digits."""
+    """A comparable form of one value (floats kept whole; see ``same``)."""
     if v is None:
         return None
     if isinstance(v, float):
@@ -67,7 +67,7 @@ def norm(v):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return norm(float(v))
     if isinstance(v, (list, tuple)):
@@ -81,8 +81,28 @@ def norm(v):
     return v
 
 
+def _order(x):
+    # Floats are ordered by a coarse rounding, so two engines' values that
+    # differ in the last bits still sort to the same place.
+    if isinstance(x, float):
+        x = float(f"{x:.6g}")
+    elif isinstance(x, tuple):
+        return tuple(_order(y) for y in x)
+    return (x is None, str(type(x)), str(x))
+
+
 def sort_key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple(_order(x) for x in row)
+
+
+def same(a, b) -> bool:
+    """Equal values; floats equal within a relative 1e-9 (summation order
+    differs between engines, so the last bits of a mean may differ)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def rows_of(df) -> list[tuple]:
