@@ -411,3 +411,37 @@ def evaluation_summary(predictions: DataFrame, truth: DataFrame, truth_run: int
         F.count_if("_t").alias("n_truth_labels"),
         F.count_distinct("true_label").alias("n_classes"),
         F.count("run_id").alias("n_runs"))
+
+
+def run_settings(runs: DataFrame) -> DataFrame:
+    """Distinct (run_id, parameter, value) from each run's ``key=value``
+    overrides, split at the first '='; entries without a key are skipped."""
+    o = F.col("_o")
+    return (runs.select("run_id", F.explode("overrides").alias("_o"))
+            .where(F.instr(o, "=") > 1)
+            .select("run_id", F.substring_index(o, "=", 1).alias("parameter"),
+                    F.expr("substr(_o, instr(_o, '=') + 1)").alias("value"))
+            .distinct())
+
+
+def parameter_effects(run_edges: DataFrame, runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
+    """Per sweep, parameter and value: the children run with that setting, how
+    many were scored, their mean accuracy and micro AUC, and the best one.
+
+    ``run_metrics`` holds ``run_id, accuracy, auc_micro`` (one row per run,
+    already reduced from the predictions), so this join and aggregate touch
+    one row per run and setting.  The best run has the highest micro AUC,
+    ties to the smaller id; runs without one are not candidates.
+    """
+    children = run_edges.select("parent_id", F.col("child_id").alias("run_id")).distinct()
+    rows = (children.join(run_settings(runs), "run_id")
+            .join(run_metrics.select("run_id", "accuracy", "auc_micro"), "run_id", "left"))
+    auc = F.col("auc_micro")
+    best = F.when(auc.isNotNull(), F.struct((-auc).alias("a"), F.col("run_id").alias("b")))
+    return rows.groupBy("parent_id", "parameter", "value").agg(
+        F.count("*").alias("n_runs"),
+        F.count(auc).alias("n_scored"),
+        F.avg("accuracy").alias("mean_accuracy"),
+        F.avg(auc).alias("mean_auc_micro"),
+        F.max(auc).alias("best_auc_micro"),
+        F.min_by("run_id", best).alias("best_run_id"))

@@ -139,6 +139,16 @@ def evaluation_summary(spark: SparkSession, root: str) -> DataFrame:
     return ev.evaluation_summary(cat.predictions, _truth(cat), ev.ground_truth_run_id(cat.features))
 
 
+def parameter_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Per sweep and parameter value: how the runs with that setting scored,
+    so a sweep's parameters can be compared without reading every run."""
+    cat = Catalog(spark, root)
+    truth = _truth(cat)
+    metrics = ev.accuracy(cat.predictions, truth).join(
+        ev.auc_micro(cat.predictions, _counts(cat, truth)), "run_id")
+    return ev.parameter_effects(cat.run_edges, cat.runs, metrics)
+
+
 def prediction_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per sweep, items whose predicted class changed from one run to the next."""
     cat = Catalog(spark, root)
@@ -392,6 +402,25 @@ SELECT (SELECT run_id FROM gt_run) AS ground_truth_run_id,
        (SELECT count(*) FROM classes) AS n_classes,
        (SELECT count(DISTINCT run_id) FROM predictions) AS n_runs"""
 
+PARAMETER_EFFECTS_SQL = SCORE_COUNT_CTES + r""",
+acc AS (
+  SELECT p.run_id, 100.0 * count(*) FILTER (WHERE p.predicted_class = t.true_label)
+           / nullif(count(t.true_label), 0) AS accuracy
+  FROM preds p LEFT JOIN truth t ON p.image_rid = t.item_id GROUP BY p.run_id),
+settings AS (
+  SELECT DISTINCT run_id, split_part(o, '=', 1) AS parameter, substr(o, strpos(o, '=') + 1) AS value
+  FROM (SELECT run_id, unnest(overrides) AS o FROM runs) WHERE strpos(o, '=') > 1),
+children AS (SELECT DISTINCT parent_id, child_id AS run_id FROM run_edges),
+run_metrics AS (SELECT a.run_id, a.accuracy, m.auc_micro FROM acc a JOIN micro m USING (run_id)),
+setting_rows AS (
+  SELECT c.parent_id, s.parameter, s.value, c.run_id, r.accuracy, r.auc_micro
+  FROM children c JOIN settings s USING (run_id) LEFT JOIN run_metrics r USING (run_id))
+SELECT parent_id, parameter, value, count(*) AS n_runs, count(auc_micro) AS n_scored,
+       avg(accuracy) AS mean_accuracy, avg(auc_micro) AS mean_auc_micro,
+       max(auc_micro) AS best_auc_micro,
+       first(run_id ORDER BY auc_micro DESC, run_id) FILTER (WHERE auc_micro IS NOT NULL) AS best_run_id
+FROM setting_rows GROUP BY parent_id, parameter, value"""
+
 SWEEP_PAIR_CTES = r"""
 WITH created AS (SELECT run_id, min(created_at) AS created_at FROM runs GROUP BY run_id),
 children AS (SELECT DISTINCT parent_id, child_id AS run_id FROM run_edges),

@@ -103,3 +103,25 @@ def test_class_balance_counts_versions_and_quota(spark):
     got = {r["class"]: (r["n_current"], r["n_previous"], r["change"], r["quota"], r["gap"])
            for r in ds.class_balance(datasets, members, truth).collect()}
     assert got == {"a": (2, 1, 1, 1, 1), "b": (1, 2, -1, 1, 0), None: (1, 1, 0, None, None)}
+
+
+def test_parameter_effects_by_hand(spark):
+    edges = spark.createDataFrame([(9, 1), (9, 2), (9, 3), (9, 3), (9, 4)], EDGES)
+    runs = spark.createDataFrame([
+        (1, ["lr=0.1", "epochs=3"]),
+        (2, ["lr=0.1", "epochs=5", "epochs=5"]),     # repeated entry counts once
+        (3, ["lr=0.2", "note", "=x", "tag=a=b"]),   # no '=', no key, '=' inside the value
+        (4, None),
+    ], "run_id bigint, overrides array<string>")
+    metrics = spark.createDataFrame([(1, 50.0, 0.8), (2, 70.0, 0.8), (3, 40.0, None)],
+                                    "run_id bigint, accuracy double, auc_micro double")
+    got = {(r["parameter"], r["value"]): (r["n_runs"], r["n_scored"], r["mean_accuracy"],
+                                          r["best_auc_micro"], r["best_run_id"])
+           for r in ev.parameter_effects(edges, runs, metrics).collect()}
+    assert got == {
+        ("lr", "0.1"): (2, 2, 60.0, 0.8, 1),            # tie on AUC: the smaller id
+        ("lr", "0.2"): (1, 0, 40.0, None, None),
+        ("epochs", "3"): (1, 1, 50.0, 0.8, 1),
+        ("epochs", "5"): (1, 1, 70.0, 0.8, 2),
+        ("tag", "a=b"): (1, 0, 40.0, None, None),
+    }
