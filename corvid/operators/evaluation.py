@@ -54,22 +54,23 @@ def ground_truth_run_id(features: DataFrame) -> int | None:
     return None if row is None else int(row[0])
 
 
-def ground_truth_rows(features: DataFrame) -> DataFrame:
+def ground_truth_rows(features: DataFrame, run: int | None = None) -> DataFrame:
     """Rows of the ground-truth run with a null confidence, as stored.
 
-    The run is resolved first and applied as a literal filter, which reaches
-    the Parquet scan (and prunes run partitions of a partitioned store).
+    The run is resolved first (unless the caller already has it) and applied
+    as a literal filter, which reaches the Parquet scan (and prunes run
+    partitions of a partitioned store).
     """
-    run = ground_truth_run_id(features)
+    run = ground_truth_run_id(features) if run is None else run
     if run is None:
         return features.limit(0)
     return features.where((F.col("run_id") == F.lit(run).cast("long")) & F.col("confidence").isNull())
 
 
-def ground_truth_labels(features: DataFrame, terms: DataFrame) -> DataFrame:
+def ground_truth_labels(features: DataFrame, terms: DataFrame, run: int | None = None) -> DataFrame:
     """(item_id, true_label): cleaned class names; items with two classes dropped."""
     names = image_classes(terms).select(F.col("name").alias("true_label"))
-    rows = (ground_truth_rows(features)
+    rows = (ground_truth_rows(features, run)
             .select("item_id", clean_label("label").alias("true_label"))
             .join(names, "true_label", "left_semi"))
     per_item = rows.groupBy("item_id").agg(
@@ -77,9 +78,9 @@ def ground_truth_labels(features: DataFrame, terms: DataFrame) -> DataFrame:
     return per_item.where(F.col("_n") == 1).select("item_id", "true_label")
 
 
-def duplicate_labels(features: DataFrame) -> DataFrame:
+def duplicate_labels(features: DataFrame, run: int | None = None) -> DataFrame:
     """Items with two or more ground-truth rows, even when they agree."""
-    return (ground_truth_rows(features).groupBy("item_id")
+    return (ground_truth_rows(features, run).groupBy("item_id")
             .agg(F.count("*").alias("n_rows"), F.count_distinct("label").alias("n_labels"))
             .where(F.col("n_rows") >= 2))
 

@@ -230,10 +230,11 @@ def metrics_table(spark: SparkSession, root: str, out: str | None = None) -> Dat
     checkpoint_root(spark)
     # The truth (one row per item) and the per-score counts feed every metric;
     # both are written once to the checkpoint folder and read from there.
-    truth = _truth(cat).checkpoint()
+    run = ev.ground_truth_run_id(cat.features)
+    truth = ev.ground_truth_labels(cat.features, cat.terms, run).checkpoint()
     if truth.isEmpty():
         raise ValueError("ground truth is empty: no labeling run without confidences")
-    n_dup = ev.duplicate_labels(cat.features).count()
+    n_dup = ev.duplicate_labels(cat.features, run).count()
     if n_dup:
         log.warning("%d items have repeated ground-truth rows", n_dup)
     dup_files = duplicate_outputs(cat.run_assets, cat.assets).count()
