@@ -87,10 +87,10 @@ def test_archives_split_and_label(spark):
     buf = io.BytesIO()
     with tarfile.open(fileobj=buf, mode="w:gz") as tar:
         members = [("data_batch_1", _batch(2, 0)), ("data_batch_2", _batch(2, 2)), ("test_batch", _batch(2, 4)),
-                   ("batches.meta", pickle.dumps({b"label_names": [b"airplane", b"automobile", b"bird",
-                                                                   b"cat", b"deer", b"dog"]}))]
+                   ("batches.meta", pickle.dumps({b"label_names": [b"barge", b"bison", b"crane",
+                                                                   b"ferret", b"glider", b"lorry"]}))]
         for name, content in members:
-            info = tarfile.TarInfo(f"cifar-10-batches-py/{name}")
+            info = tarfile.TarInfo(f"image-batches/{name}")
             info.size = len(content)
             tar.addfile(info, io.BytesIO(content))
     with open(os.path.join(folder, "one.tar.gz"), "wb") as fh:
@@ -98,7 +98,7 @@ def test_archives_split_and_label(spark):
     rows = batches.read_archives(spark, folder).collect()
     assert sum(r["split"] == "train" for r in rows) == 4 and sum(r["split"] == "test" for r in rows) == 2
     labels = {r["filename"]: r["label"] for r in rows}
-    assert labels["img_0.png"] == "airplane" and labels["img_2.png"] == "bird" and labels["img_4.png"] == "deer"
+    assert labels["img_0.png"] == "barge" and labels["img_2.png"] == "crane" and labels["img_4.png"] == "glider"
 
 
 def test_prediction_files_round_trip_and_layout_check(spark):

@@ -13,7 +13,7 @@ from corvid.functions.allocation import largest_remainder
 from corvid.functions.running import running_totals, seeded_rank, value_rank
 from corvid.operators import sampling as sp
 
-CLASSES = ["airplane", "automobile", "bird", "cat", "deer", "dog", "frog", "horse", "ship", "truck"]
+CLASSES = ["barge", "bison", "crane", "ferret", "glider", "lorry", "moth", "newt", "sloop", "tram"]
 
 
 def items(spark, per_class: dict[str, int], unlabeled: int = 0):
@@ -73,7 +73,7 @@ def test_unlabeled_rows_never_sampled(spark):
 
 
 def test_skewed_classes_get_equal_quotas(spark):
-    df = items(spark, {"bird": 200, "ship": 50, "airplane": 5, "truck": 5})
+    df = items(spark, {"crane": 200, "sloop": 50, "barge": 5, "tram": 5})
     assert set(labels_of(sp.balanced_sample(df, 12, 42)).values()) == {3}
 
 
