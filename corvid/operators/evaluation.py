@@ -446,3 +446,21 @@ def parameter_effects(run_edges: DataFrame, runs: DataFrame, run_metrics: DataFr
         F.avg(auc).alias("mean_auc_micro"),
         F.max(auc).alias("best_auc_micro"),
         F.min_by("run_id", best).alias("best_run_id"))
+
+
+def top_confusions(cm: DataFrame, k: int = 3) -> DataFrame:
+    """Per run, the ``k`` most frequent mistakes: off-diagonal confusion cells
+    with a count, largest first (ties by true, then predicted class), each
+    with its share of the true class's items.
+
+    Both windows span one run's cells, at most the vocabulary squared.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    row_total = F.sum("n").over(Window.partitionBy("run_id", "true_class"))
+    cells = cm.withColumn("share", F.try_divide(F.col("n").cast("double"), row_total))
+    mistakes = cells.where((F.col("true_class") != F.col("predicted_class")) & (F.col("n") > 0))
+    w = Window.partitionBy("run_id").orderBy(F.col("n").desc(), "true_class", "predicted_class")
+    return (mistakes.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= k)
+            .select("run_id", "rank", "true_class", "predicted_class", "n", "share"))

@@ -120,6 +120,13 @@ def confusion_recall(spark: SparkSession, root: str) -> DataFrame:
     return ev.confusion_recall(confusion_matrix(spark, root))
 
 
+def top_confusions(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Per run, the class pairs it confuses most often: which true class is
+    most often predicted as which other class, and how large a share of that
+    class's items the mistake takes."""
+    return ev.top_confusions(confusion_matrix(spark, root), k)
+
+
 def masked_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Per run cross-entropy and accuracy over labeled items."""
     cat = Catalog(spark, root)
@@ -362,6 +369,15 @@ SELECT run_id, true_class, predicted_class,
        n / nullif(sum(n) OVER (PARTITION BY run_id, true_class), 0) AS share
 FROM cm"""
 
+TOP_CONFUSIONS_SQL = "WITH cm AS (" + CONFUSION_MATRIX_SQL.replace("\n", "\n  ") + """),
+shares AS (
+  SELECT *, n / nullif(sum(n) OVER (PARTITION BY run_id, true_class), 0) AS share FROM cm),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY n DESC, true_class, predicted_class) AS rank
+  FROM shares WHERE true_class <> predicted_class AND n > 0)
+SELECT run_id, CAST(rank AS INTEGER) AS rank, true_class, predicted_class, n, share
+FROM ranked WHERE rank <= 3"""
+
 ROC_CURVE_SQL = SCORE_COUNT_CTES + """
 SELECT c.run_id, c.class, c.score AS threshold,
        CASE WHEN t.pos_total > 0 AND t.neg_total > 0 THEN c.fp / t.neg_total END AS fpr,

@@ -95,3 +95,21 @@ def test_evaluation_summary_counts_distinct_runs_and_classes(spark):
     preds = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (None, 7)], "run_id bigint, image_rid bigint")
     truth = spark.createDataFrame([(5, "a"), (6, "a"), (7, "b")], "item_id bigint, true_label string")
     assert tuple(ev.evaluation_summary(preds, truth, 9).collect()[0]) == (9, 3, 2, 2)
+
+
+CM = "run_id bigint, true_class string, predicted_class string, n bigint"
+
+
+def test_top_confusions_ranks_mistakes_with_ties(spark):
+    cm = spark.createDataFrame([
+        (1, "a", "a", 10), (1, "a", "b", 4), (1, "a", "c", 1),
+        (1, "b", "a", 4), (1, "b", "b", 0), (1, "b", "c", 0),
+        (1, "c", "a", 0), (1, "c", "b", 2), (1, "c", "c", 2),
+        (2, "a", "a", 3), (2, "a", "b", 0),                    # no mistakes at all
+    ], CM)
+    got = [(r["run_id"], r["rank"], r["true_class"], r["predicted_class"], r["n"], r["share"])
+           for r in ev.top_confusions(cm, 3).orderBy("run_id", "rank").collect()]
+    # (a, b) and (b, a) tie on 4: the true class decides
+    assert got == [(1, 1, "a", "b", 4, 4 / 15), (1, 2, "b", "a", 4, 1.0), (1, 3, "c", "b", 2, 0.5)]
+    with pytest.raises(ValueError):
+        ev.top_confusions(cm, 0)
