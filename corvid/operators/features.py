@@ -62,40 +62,99 @@ def select_by_workflow(features: DataFrame, runs: DataFrame, workflows: DataFram
     return chosen.select("item_id", "run_id", "label", "confidence")
 
 
+def _same_group(pdf: pd.DataFrame, keys: list[str], last: pd.Series) -> pd.Series:
+    """Rows whose keys equal ``last`` (nulls equal nulls)."""
+    mask = pd.Series(True, index=pdf.index)
+    for k in keys:
+        col = pdf[k]
+        mask &= (col.isna() & pd.isna(last[k])) | (col == last[k])
+    return mask
+
+
+def _run_by_group(selector: Callable[[pd.DataFrame], pd.DataFrame], keys: list[str],
+                  per_item: bool, combinable: bool, max_rows: int):
+    """A ``mapInPandas`` body for input clustered and sorted by ``keys``.
+
+    Every call of the selector sees whole groups: the rows of the last group
+    in a batch are carried into the next batch.  When the selector is
+    combinable, a carried group that grows past ``max_rows`` is reduced to
+    its winners on the way, so memory stays bounded however large a group is.
+    """
+    drop = [k for k in keys if k.startswith("_")]
+
+    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.drop(columns=drop)
+        if not per_item:
+            return selector(pdf)
+        parts = [selector(g) for _, g in pdf.groupby(keys[0], sort=False, dropna=False)]
+        return pd.concat(parts, ignore_index=True) if parts else pdf.iloc[0:0]
+
+    def run(frames):
+        carry = None
+        for pdf in frames:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+                carry = None
+            if pdf.empty:
+                continue
+            tail = _same_group(pdf, keys, pdf[keys].iloc[-1])
+            done, carry = pdf[~tail], pdf[tail]
+            if len(done):
+                yield apply(done)
+            if combinable and len(carry) > max_rows:
+                reduced = apply(carry)
+                carry = reduced.assign(**{k: carry[k].iloc[0] for k in drop})
+        if carry is not None and len(carry):
+            yield apply(carry)
+
+    return run
+
+
 def select_custom(features: DataFrame, selector: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
                   order: list[Column] | None = None, combinable: bool = True,
-                  salt_buckets: int = 64) -> DataFrame:
+                  per_item: bool = True, salt_buckets: int = 64,
+                  max_rows: int = 100_000) -> DataFrame:
     """Resolve each item's values with a caller's rule.
 
     A rule given as an ordering (``order``, first row wins) stays in the
-    JVM.  Opaque Python code (``selector``: values of one item in, the chosen
-    rows out) runs with ``applyInPandas``.  When the selector can be applied
-    to any subset and then again to the winners (``combinable``, true for
-    "pick the best row" rules), it first runs per item and salt bucket, so an
-    item holding a large share of the rows is split across tasks; the second
-    round sees at most ``salt_buckets`` rows per item.
+    JVM.  Opaque Python code (``selector``: rows in, the chosen rows out)
+    runs with ``mapInPandas`` over partitions clustered and sorted by item,
+    so one Python call covers many items: with ``per_item`` the selector is
+    called once per item, otherwise once per batch of whole items (it must
+    then choose per item itself, which is far faster).  An item's rows never
+    straddle two calls.
+
+    When the selector can be applied to any subset and then again to the
+    winners (``combinable``, true for "pick the best row" rules), a first
+    round runs per item and salt bucket, so an item holding a large share of
+    the rows is split across tasks; the second round sees at most
+    ``salt_buckets`` winners per item.  A non-combinable selector needs each
+    item whole in one task.
     """
     if selector is None:
         w = Window.partitionBy("item_id").orderBy(*(order or newest_order()))
         return (features.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
                 .select(*FEATURE_COLUMNS))
     schema = features.schema
-    if not combinable:
-        return features.groupBy("item_id").applyInPandas(selector, schema=schema)
-    salted = features.withColumn("_salt", F.pmod(F.xxhash64(*features.columns), F.lit(salt_buckets)))
 
-    def first_round(pdf: pd.DataFrame) -> pd.DataFrame:
-        return selector(pdf.drop(columns="_salt"))
+    def by_group(df: DataFrame, keys: list[str]) -> DataFrame:
+        body = _run_by_group(selector, keys, per_item, combinable, max_rows)
+        return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(body, schema=schema)
 
-    winners = salted.groupBy("item_id", "_salt").applyInPandas(first_round, schema=schema)
-    return winners.groupBy("item_id").applyInPandas(selector, schema=schema)
+    if not combinable:
+        return by_group(features, ["item_id"])
+    salted = features.withColumn("_salt", F.pmod(F.xxhash64(*features.columns), F.lit(salt_buckets)))
+    return by_group(by_group(salted, ["item_id", "_salt"]), ["item_id"])
 
 
 def highest_confidence(values: pd.DataFrame) -> pd.DataFrame:
-    """Example selector: the most confident value, ties to the lowest run id."""
+    """Example selector: per item, the most confident value, ties to the
+    lowest run id.  It chooses per item itself, so it accepts one item or a
+    batch of whole items."""
     ranked = values.assign(_c=values["confidence"].fillna(float("-inf")))
-    ranked = ranked.sort_values(["_c", "run_id"], ascending=[False, True], kind="mergesort")
-    return ranked.drop(columns="_c").head(1)
+    ranked = ranked.sort_values(["item_id", "_c", "run_id"], ascending=[True, False, True],
+                                kind="mergesort", na_position="first")
+    return ranked.drop(columns="_c").drop_duplicates("item_id", keep="first")
 
 
 def prediction_values(predictions: DataFrame, run_id: int) -> DataFrame:

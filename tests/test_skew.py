@@ -74,3 +74,26 @@ def test_salted_selector_equals_unsalted(spark):
     best = {r["item_id"]: r["run_id"] for r in salted.collect()}
     # item 1: the lowest run id among its 0.9 rows
     assert best[1] == min(r[1] for r in rows if r[0] == 1 and r[3] == 0.9)
+
+
+def test_selector_sees_whole_items_across_small_batches(spark):
+    rng = random.Random(11)
+    rows = [(i % 37 if i % 5 else 1, r, rng.choice(["a", "b"]), rng.choice([None, 0.2, 0.6, 0.7]), None)
+            for i, r in enumerate(range(3000))]
+    rows += [(None, 9000, "a", 0.5, None), (None, 9001, "b", 0.8, None)]   # a null item is one group
+    df = spark.createDataFrame(rows, FEATURES)
+    want = {}
+    for item, run, _, conf, _ in rows:
+        key = (-(conf if conf is not None else float("-inf")), run)
+        if item not in want or key < want[item][0]:
+            want[item] = (key, run)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        for kwargs in ({"per_item": True}, {"per_item": False}, {"per_item": False, "max_rows": 5},
+                       {"combinable": False, "per_item": True}):
+            got = {r["item_id"]: r["run_id"] for r in
+                   select_custom(df, highest_confidence, salt_buckets=4, **kwargs).collect()}
+            assert got == {k: v[1] for k, v in want.items()}, kwargs
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
