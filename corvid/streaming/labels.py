@@ -18,12 +18,19 @@ from corvid.operators.labels import with_filename_label
 from corvid.sources.tables import SCHEMAS
 
 
-def _store_ids(spark: SparkSession, store: str, run_id: int) -> DataFrame:
+def _store_ids(spark: SparkSession, store: str, run_id: int, low: int, high: int) -> DataFrame:
+    """Ids the store already holds for the run, within ``[low, high]``.
+
+    The range comes from the micro-batch itself; it reaches the Parquet scan,
+    whose row-group statistics then skip stored ids outside it (new assets
+    carry ids above the stored ones), so a batch does not read the whole run.
+    """
     try:
         stored = spark.read.parquet(store)
     except Exception:  # the store does not exist before the first append
         return spark.createDataFrame([], "item_id bigint")
-    return stored.where(F.col("run_id") == run_id).select("item_id")
+    return (stored.where((F.col("run_id") == run_id) & F.col("item_id").between(low, high))
+            .select("item_id"))
 
 
 def label_batch(batch: DataFrame, terms: DataFrame, run_id: int) -> DataFrame:
@@ -52,9 +59,16 @@ def start_label_stream(spark: SparkSession, source: str, terms: DataFrame, run_i
     vocabulary = terms.cache()
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = label_batch(batch, vocabulary, run_id)
-        new = rows.join(_store_ids(batch.sparkSession, store, run_id), "item_id", "left_anti")
-        new.write.mode("append").partitionBy("run_id").parquet(store)
+        rows = label_batch(batch, vocabulary, run_id).persist()
+        try:
+            low, high = rows.agg(F.min("item_id"), F.max("item_id")).first()
+            if low is None:
+                return
+            stored = _store_ids(batch.sparkSession, store, run_id, low, high)
+            new = rows.join(stored, "item_id", "left_anti")
+            new.write.mode("append").partitionBy("run_id").parquet(store)
+        finally:
+            rows.unpersist()
 
     writer = assets.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
