@@ -76,5 +76,6 @@ def start_label_stream(spark: SparkSession, source: str, terms: DataFrame, run_i
 
 
 def read_labels(spark: SparkSession, store: str, run_id: int) -> DataFrame:
+    # run_id comes back from folder names, which Spark would type as INT
     return (spark.read.parquet(store).where(F.col("run_id") == run_id)
-            .select("item_id", "run_id", "label", F.col("confidence").cast("float")))
+            .select("item_id", F.col("run_id").cast("long"), "label", F.col("confidence").cast("float")))

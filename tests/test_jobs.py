@@ -70,3 +70,12 @@ def test_metrics_plan_stays_in_the_jvm(spark, sf_dir):
 def test_feature_scan_pushes_the_run_filter(spark, sf_dir):
     plan = features.scan_table(spark, sf_dir, run_id=1)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "EqualTo(run_id,1)" in plan
+
+
+def test_feature_store_reads_keep_run_ids_64_bit(spark, tiny_dir):
+    """Run ids read back from partition folders stay BIGINT, as in the catalog."""
+    base = tempfile.mkdtemp(prefix="run-")
+    frames = [features.append_features(spark, tiny_dir, store=os.path.join(base, "a")),
+              features.label_assets(spark, tiny_dir, run_id=5, store=os.path.join(base, "b"))]
+    for df in frames:
+        assert df.schema["run_id"].dataType.simpleString() == "bigint"
