@@ -125,3 +125,50 @@ def test_parameter_effects_by_hand(spark):
         ("epochs", "5"): (1, 1, 70.0, 0.8, 2),
         ("tag", "a=b"): (1, 0, 40.0, None, None),
     }
+
+
+def general_brute_force(edges, runs, preds):
+    """Drift rows by plain Python, with null times, classes and confidences."""
+    created: dict[int, object] = {}
+    for r in runs:
+        if r[0] not in created or (r[1] is not None and (created[r[0]] is None or r[1] < created[r[0]])):
+            created[r[0]] = r[1]
+    scored = {p[0] for p in preds}
+
+    def rank(p):  # most confident first (nulls last), then the larger class (nulls last)
+        return (p[3] is None, -(p[3] or 0.0), p[2] is None, [-ord(ch) for ch in (p[2] or "")])
+
+    best = {}
+    for p in sorted(preds, key=rank):
+        best.setdefault((p[0], p[1]), (p[2], p[3]))
+    out = set()
+    for parent in {e[0] for e in edges}:
+        kids = sorted({c for p, c in edges if p == parent and c in created and c in scored},
+                      key=lambda c: (created[c] is None, created[c] or T0, c))
+        for prev, run in zip(kids, kids[1:]):
+            now = {i: v for (r, i), v in best.items() if r == run}
+            before = {i: v for (r, i), v in best.items() if r == prev}
+            common = set(now) & set(before)
+            changed = sum(now[i][0] != before[i][0] for i in common)
+            out.add((parent, run, prev, len(common), changed,
+                     len(set(now) - set(before)), len(set(before) - set(now))))
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_drift_matches_brute_force_on_random_sweeps(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    edges = [(p, c) for p in (90, 91) for c in rng.sample(range(1, 12), 6)]
+    edges += edges[:2]                                                     # repeated links
+    runs = [(r, rng.choice([None, at(rng.randint(0, 3))])) for r in range(1, 11)]   # run 11 has no row
+    preds = [(r, rng.randint(1, 15), rng.choice([None, "a", "b", "c"]), rng.choice([None, 0.2, 0.5, 0.9]))
+             for r in range(1, 12) if rng.random() < 0.8 for _ in range(rng.randint(3, 25))]
+    preds += preds[:5]                                                     # repeated rows
+    got = {(r["parent_id"], r["run_id"], r["previous_run_id"], r["n_both"], r["n_changed"],
+            r["n_only_current"], r["n_only_previous"])
+           for r in ev.prediction_drift(ev.sweep_prediction_pairs(
+               spark.createDataFrame(edges, EDGES), spark.createDataFrame(runs, RUNS),
+               spark.createDataFrame(preds, PREDS))).collect()}
+    assert got and got == general_brute_force(edges, runs, preds)
