@@ -172,3 +172,41 @@ def test_drift_matches_brute_force_on_random_sweeps(spark, seed):
                spark.createDataFrame(edges, EDGES), spark.createDataFrame(runs, RUNS),
                spark.createDataFrame(preds, PREDS))).collect()}
     assert got and got == general_brute_force(edges, runs, preds)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_class_balance_matches_brute_force_on_random_members(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    datasets = [(d, f"d{d}", rng.randint(1, 3)) for d in (1, 2, 3)]
+    members = []
+    for _ in range(300):
+        added = rng.randint(1, 3)
+        removed = rng.choice([None, None, added + 1, added + 2])
+        members.append((rng.randint(1, 4), rng.choice(["Image", "Image", "Dataset"]),
+                        rng.choice([None] + list(range(100, 160))), added, removed))
+    members += members[:10]                                                  # repeated rows
+    truth = [(i, rng.choice("xyz")) for i in range(100, 150)]               # 150..159 unlabeled
+    seq = {d: s for d, _, s in datasets}
+    label = dict(truth)
+    sets: dict[tuple, set] = {}
+    for d, table, item, added, removed in members:
+        if d not in seq or table != "Image" or item is None:
+            continue
+        for version, slot in ((seq[d], 0), (seq[d] - 1, 1)):
+            if added <= version and (removed is None or version < removed):
+                sets.setdefault((d, label.get(item)), (set(), set()))[slot].add(item)
+    want = {}
+    for d in seq:
+        rows = {c: (len(a), len(b)) for (dd, c), (a, b) in sets.items() if dd == d and (a or b)}
+        total = sum(n for c, (n, _) in rows.items() if c is not None)
+        present = sum(1 for c, (n, _) in rows.items() if c is not None and n > 0)
+        for c, (n, p) in rows.items():
+            quota = total // present if c is not None and present else None
+            want[(d, c)] = (n, p, n - p, quota, None if quota is None else n - quota)
+    got = {(r["dataset_id"], r["class"]): (r["n_current"], r["n_previous"], r["change"], r["quota"], r["gap"])
+           for r in ds.class_balance(spark.createDataFrame(datasets, DATASETS),
+                                     spark.createDataFrame(members, MEMBERS),
+                                     spark.createDataFrame(truth, TRUTH)).collect()}
+    assert got and got == want
