@@ -179,11 +179,17 @@ EXPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
 def _write_counts(spark: SparkSession, target: str, tables: dict[str, DataFrame]) -> dict[str, int]:
     counts = {}
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
-        counts[name] = spark.read.parquet(f"{target}/{name}").count()
+        counts[name] = _write_table(spark, target, name, df).count()
     return counts
 
 
+def _write_table(spark: SparkSession, target: str, name: str, df: DataFrame) -> DataFrame:
+    """Write one exported table and return it as written, so the tables that
+    hang from it start from the written rows instead of recomputing them."""
+    df.write.mode("overwrite").parquet(f"{target}/{name}")
+    return spark.read.parquet(f"{target}/{name}")
+
+
 def export_dataset(spark: SparkSession, root: str, dataset_id: int | None = None,
                    seq: int | None = None, out: str | None = None,
                    with_files: bool = False) -> DataFrame:
@@ -204,24 +210,30 @@ def export_dataset(spark: SparkSession, root: str, dataset_id: int | None = None
              .select(F.col("dataset_id").alias("src"), F.col("element_id").alias("dst")).distinct())
     start = spark.range(1).select(F.lit(d).cast("long").alias("node"))
     ids = reachable(start, edges).select(F.col("node").alias("dataset_id"))
-    datasets = cat.datasets.join(ids, "dataset_id", "left_semi")
-    members = (in_ver.join(ids, "dataset_id", "left_semi")
-               .select("dataset_id", "element_table", "element_id", "added_in", "removed_in")
-               .dropDuplicates(["dataset_id", "element_table", "element_id"]))
-    image_ids = (members.where(F.col("element_table") == "Image")
+    target = out or job_dir(spark, "export_dataset")
+    # Tables are written in the order they hang from each other; each one is
+    # cut from the table written before it, which ends the lineage there.
+    written = {"datasets": _write_table(spark, target, "datasets",
+                                        cat.datasets.join(ids, "dataset_id", "left_semi"))}
+    written["members"] = _write_table(spark, target, "members", (
+        in_ver.join(ids, "dataset_id", "left_semi")
+        .select("dataset_id", "element_table", "element_id", "added_in", "removed_in")
+        .dropDuplicates(["dataset_id", "element_table", "element_id"])))
+    image_ids = (written["members"].where(F.col("element_table") == "Image")
                  .select(F.col("element_id").alias("asset_id")).distinct())
-    assets = cat.assets.dropDuplicates(["asset_id"]).join(image_ids, "asset_id", "left_semi")
-    features = cat.features.join(assets.select(F.col("asset_id").alias("item_id")), "item_id",
-                                 "left_semi").distinct()
-    runs = cat.runs.join(features.select("run_id").distinct(), "run_id", "left_semi")
-    tables = {"datasets": datasets, "members": members, "assets": assets,
-              "features": features, "runs": runs}
+    written["assets"] = _write_table(spark, target, "assets", (
+        cat.assets.dropDuplicates(["asset_id"]).join(image_ids, "asset_id", "left_semi")))
+    written["features"] = _write_table(spark, target, "features", (
+        cat.features.join(written["assets"].select(F.col("asset_id").alias("item_id")), "item_id",
+                          "left_semi").distinct()))
+    written["runs"] = _write_table(spark, target, "runs", (
+        cat.runs.join(written["features"].select("run_id").distinct(), "run_id", "left_semi")))
     if with_files:
-        matched = lb.attach_labels(cat.images, assets, cat.terms).select("asset_id", "source_filename")
-        tables["images"] = (cat.images.join(matched.withColumnRenamed("source_filename", "filename"),
-                                            "filename"))
-    target = out or job_dir(spark, "export_dataset")
-    counts = _write_counts(spark, target, tables)
+        matched = (lb.attach_labels(cat.images, written["assets"], cat.terms)
+                   .select("asset_id", "source_filename"))
+        written["images"] = _write_table(spark, target, "images", (
+            cat.images.join(matched.withColumnRenamed("source_filename", "filename"), "filename")))
+    counts = {name: df.count() for name, df in written.items()}
     parent_of = {"members": "datasets", "assets": "members", "features": "assets", "runs": "features"}
     for child, parent in parent_of.items():
         if counts[child] == 0 and counts[parent] > 0:

@@ -79,3 +79,20 @@ def test_feature_store_reads_keep_run_ids_64_bit(spark, tiny_dir):
               features.label_assets(spark, tiny_dir, run_id=5, store=os.path.join(base, "b"))]
     for df in frames:
         assert df.schema["run_id"].dataType.simpleString() == "bigint"
+
+
+def test_export_is_consistent_and_rerun_replaces(spark, tiny_dir):
+    from corvid.plans import datasets
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "export")
+    first = sorted(map(tuple, datasets.export_dataset(spark, tiny_dir, out=out).collect()))
+    again = sorted(map(tuple, datasets.export_dataset(spark, tiny_dir, out=out).collect()))
+    assert first == again and dict(first)["members"] > 0
+    t = {n: spark.read.parquet(os.path.join(out, n)) for n in ("members", "assets", "features", "runs")}
+    images = t["members"].where("element_table = 'Image'").select(F.col("element_id").alias("asset_id"))
+    assert t["assets"].join(images, "asset_id", "left_anti").count() == 0
+    assert t["features"].join(t["assets"].select(F.col("asset_id").alias("item_id")),
+                              "item_id", "left_anti").count() == 0
+    known = read_table(spark, tiny_dir, "runs").select("run_id")
+    used = t["features"].select("run_id").distinct().join(known, "run_id", "left_semi")
+    assert used.join(t["runs"], "run_id", "left_anti").count() == 0
