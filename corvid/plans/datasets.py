@@ -176,13 +176,6 @@ EXPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("n_rows", T.LongType())])
 
 
-def _write_counts(spark: SparkSession, target: str, tables: dict[str, DataFrame]) -> dict[str, int]:
-    counts = {}
-    for name, df in tables.items():
-        counts[name] = _write_table(spark, target, name, df).count()
-    return counts
-
-
 def _write_table(spark: SparkSession, target: str, name: str, df: DataFrame) -> DataFrame:
     """Write one exported table and return it as written, so the tables that
     hang from it start from the written rows instead of recomputing them."""
@@ -262,24 +255,31 @@ def anchored_slice(spark: SparkSession, root: str, anchors: list[int] | None = N
     edges = (links.select(F.col("parent_id").alias("src"), F.col("child_id").alias("dst"))
              .unionByName(links.select(F.col("child_id").alias("src"), F.col("parent_id").alias("dst"))))
     run_ids = reachable(start, edges).select(F.col("node").alias("run_id"))
-    run_assets = cat.run_assets.join(run_ids, "run_id", "left_semi").distinct()
-    asset_ids = run_assets.select("asset_id").distinct()
-    assets = cat.assets.dropDuplicates(["asset_id"]).join(asset_ids, "asset_id", "left_semi")
-    features = (cat.features.join(run_ids, "run_id", "left_semi")
-                .unionByName(cat.features.join(asset_ids.withColumnRenamed("asset_id", "item_id"),
-                                               "item_id", "left_semi"))
-                .distinct())
-    all_runs = run_ids.unionByName(features.select("run_id")).distinct()
-    runs = cat.runs.join(all_runs, "run_id", "left_semi")
-    run_edges = cat.run_edges.join(run_ids.withColumnRenamed("run_id", "child_id"), "child_id", "left_semi")
-    workflows = cat.workflows.join(runs.select("workflow_id").distinct(), "workflow_id", "left_semi")
-    members = (cat.members.where(F.col("element_table") == "Image")
-               .join(asset_ids.withColumnRenamed("asset_id", "element_id"), "element_id", "left_semi"))
-    datasets = cat.datasets.join(members.select("dataset_id").distinct(), "dataset_id", "left_semi")
-    tables = {"runs": runs, "run_edges": run_edges, "run_assets": run_assets, "assets": assets,
-              "features": features, "workflows": workflows, "members": members, "datasets": datasets}
     target = out or job_dir(spark, "anchored_slice")
-    counts = _write_counts(spark, target, tables)
+    # Tables are written in the order they hang from each other; each one is
+    # cut from the tables written before it, which ends the lineage there.
+    w = {"run_assets": _write_table(spark, target, "run_assets",
+                                    cat.run_assets.join(run_ids, "run_id", "left_semi").distinct())}
+    asset_ids = w["run_assets"].select("asset_id").distinct()
+    w["assets"] = _write_table(spark, target, "assets",
+                               cat.assets.dropDuplicates(["asset_id"]).join(asset_ids, "asset_id", "left_semi"))
+    w["features"] = _write_table(spark, target, "features", (
+        cat.features.join(run_ids, "run_id", "left_semi")
+        .unionByName(cat.features.join(asset_ids.withColumnRenamed("asset_id", "item_id"),
+                                       "item_id", "left_semi"))
+        .distinct()))
+    all_runs = run_ids.unionByName(w["features"].select("run_id")).distinct()
+    w["runs"] = _write_table(spark, target, "runs", cat.runs.join(all_runs, "run_id", "left_semi"))
+    w["run_edges"] = _write_table(spark, target, "run_edges", cat.run_edges.join(
+        run_ids.withColumnRenamed("run_id", "child_id"), "child_id", "left_semi"))
+    w["workflows"] = _write_table(spark, target, "workflows", cat.workflows.join(
+        w["runs"].select("workflow_id").distinct(), "workflow_id", "left_semi"))
+    w["members"] = _write_table(spark, target, "members", (
+        cat.members.where(F.col("element_table") == "Image")
+        .join(asset_ids.withColumnRenamed("asset_id", "element_id"), "element_id", "left_semi")))
+    w["datasets"] = _write_table(spark, target, "datasets", cat.datasets.join(
+        w["members"].select("dataset_id").distinct(), "dataset_id", "left_semi"))
+    counts = {name: df.count() for name, df in w.items()}
     return spark.createDataFrame(sorted(counts.items()), EXPORT_SCHEMA)
 
 

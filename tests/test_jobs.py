@@ -96,3 +96,19 @@ def test_export_is_consistent_and_rerun_replaces(spark, tiny_dir):
     known = read_table(spark, tiny_dir, "runs").select("run_id")
     used = t["features"].select("run_id").distinct().join(known, "run_id", "left_semi")
     assert used.join(t["runs"], "run_id", "left_anti").count() == 0
+
+
+def test_anchored_slice_is_closed_and_rerun_replaces(spark, tiny_dir):
+    from corvid.plans import datasets
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "slice")
+    first = sorted(map(tuple, datasets.anchored_slice(spark, tiny_dir, out=out).collect()))
+    again = sorted(map(tuple, datasets.anchored_slice(spark, tiny_dir, out=out).collect()))
+    assert first == again and dict(first)["runs"] > 0
+    t = {n: spark.read.parquet(os.path.join(out, n)) for n in ("run_assets", "assets", "runs", "workflows")}
+    known = read_table(spark, tiny_dir, "assets").select("asset_id")
+    linked = t["run_assets"].select("asset_id").join(known, "asset_id", "left_semi")
+    assert linked.join(t["assets"], "asset_id", "left_anti").count() == 0
+    known_wf = read_table(spark, tiny_dir, "workflows").select("workflow_id")
+    used_wf = t["runs"].select("workflow_id").join(known_wf, "workflow_id", "left_semi")
+    assert used_wf.join(t["workflows"], "workflow_id", "left_anti").count() == 0
