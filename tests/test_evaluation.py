@@ -113,3 +113,20 @@ def test_top_confusions_ranks_mistakes_with_ties(spark):
     assert got == [(1, 1, "a", "b", 4, 4 / 15), (1, 2, "b", "a", 4, 1.0), (1, 3, "c", "b", 2, 0.5)]
     with pytest.raises(ValueError):
         ev.top_confusions(cm, 0)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_top_confusions_match_brute_force(spark, seed):
+    rng = random.Random(seed)
+    classes = ["a", "b", "c", "d"]
+    rows = [(run, t, p, rng.choice([0, 0, 1, 2, 3, 5])) for run in (1, 2, 3) for t in classes for p in classes]
+    want = set()
+    for run in (1, 2, 3):
+        cells = [(n, t, p) for r, t, p, n in rows if r == run]
+        totals = {t: sum(n for n, tt, _ in cells if tt == t) for t in classes}
+        mistakes = sorted(((-n, t, p) for n, t, p in cells if t != p and n > 0))
+        for i, (neg, t, p) in enumerate(mistakes[:2]):
+            want.add((run, i + 1, t, p, -neg, round(-neg / totals[t], 12)))
+    got = {(r["run_id"], r["rank"], r["true_class"], r["predicted_class"], r["n"], round(r["share"], 12))
+           for r in ev.top_confusions(spark.createDataFrame(rows, CM), 2).collect()}
+    assert got and got == want
