@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import decontaminate, packing, simhash
+from corvid.llm import decontaminate, packing, pii, quality, secrets, simhash, spans, urls
+from corvid.session import checkpoint_root
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,3 +42,56 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the packed sequences."""
     pieces = packing.token_pieces(_table(spark, root, "documents"))
     return packing.pack(pieces).withColumnRenamed("id", "doc_id")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts of the certain kinds and all places."""
+    found = pii.personal_data(_table(spark, root, "documents"))
+    possible = F.transform("possible", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    certain = F.transform("certain", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return found.select(
+        "doc_id", *_counts("certain", [r.kind for r in pii.CERTAIN]),
+        F.sha2(spans.digest(F.col("certain")), 256).alias("base_sha256"),
+        spans.digest(F.concat(certain, possible)).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document, found by scanning each distinct text once."""
+    documents, base = _table(spark, root, "documents"), ["assign", "access", "hex"]
+    checkpoint_root(spark)
+    ledger = secrets.scan_unseen(documents).checkpoint()
+    found = secrets.secrets_by_path(documents, ledger)
+    certain = F.filter("secrets", lambda s: s["kind"].isin(base))
+    return found.select("doc_id", *_counts("secrets", base), F.sha2(spans.digest(certain), 256).alias("base_sha256"),
+                        spans.digest(F.col("secrets")).alias("spans"))
+
+
+def _counts(found: str, kinds: list[str]) -> list[Column]:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return [count(kind) for kind in kinds]
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of each document, and whether it is fit for training."""
+    checkpoint_root(spark)
+    stats = quality.measure(_table(spark, root, "documents").select("doc_id", "text")).checkpoint()
+    labels = _table(spark, root, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    rules = quality.learn_rules(stats.join(labels, "doc_id"), F.col("bad"), "doc_id")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return stats.select("doc_id", *quality.MEASURES[:5], failed.alias("base_failed"),
+                        (~failed & quality.first_rule(rules).isNull()).alias("kept"), quality.first_rule(rules).alias("rule"))
+
+
+# Which parts of the web the page filter allows or blocks outright.
+URL_RULES = (
+    urls.UrlRule("allow", "org"), urls.UrlRule("block", "example.org", "/es/"),
+    urls.UrlRule("block", "example.org", "/en/1"), urls.UrlRule("allow", "com", "/fr/"),
+    urls.UrlRule("block", "com", "/de/"),
+)
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the learned model."""
+    return urls.judge_urls(_table(spark, root, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
