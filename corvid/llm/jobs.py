@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import decontaminate, packing, pii, quality, secrets, simhash, spans, urls
+from corvid.llm import decontaminate, packing, pii, quality, secrets, simhash, spans, toxicity, urls
 from corvid.session import checkpoint_root
 
 
@@ -95,3 +95,11 @@ URL_RULES = (
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the learned model."""
     return urls.judge_urls(_table(spark, root, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic; a fifth is held out from training."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    found = toxicity.toxicity(documents, _table(spark, root, "labels"), ~_held_out(5))
+    return found.select("doc_id", _held_out(5).alias("held_out"), F.col("toxicity").alias("score"),
+                        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

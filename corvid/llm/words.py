@@ -55,10 +55,12 @@ class Powers:
 
 @dataclass
 class WordBatch:
-    """``starts``/``ends``: byte range of each word in ``data``.  Words of text
-    ``d`` are ``bounds[d]`` to ``bounds[d + 1]``."""
+    """``starts``/``ends``: byte range of each word in ``data``, the bytes of all
+    texts.  Text ``d`` has the bytes ``offsets[d]`` to ``offsets[d + 1]`` and the
+    words ``bounds[d]`` to ``bounds[d + 1]``."""
 
     data: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -70,6 +72,15 @@ class WordBatch:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts as one array of UTF-8 bytes, and the offsets of each in it."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    raw = texts.buffers()[2]
+    data = np.frombuffer(raw if raw is not None else b"", np.uint8)
+    return data[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
 class WordHasher:
     """Splits and hashes texts; make one per task, it keeps its tables."""
 
@@ -84,11 +95,7 @@ class WordHasher:
 
     def split(self, texts: pa.Array) -> WordBatch:
         """Words of a string array; null texts have none."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        raw = texts.buffers()[2]
-        data = np.frombuffer(raw if raw is not None else b"", np.uint8)[offsets[0]:offsets[-1]]
-        offsets = offsets - offsets[0]
+        data, offsets = text_bytes(texts)
         inside = self.inside[data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
@@ -99,7 +106,7 @@ class WordHasher:
         last[tails] = inside[tails]
         starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         hashes = mix(self.bytes.ranges(self.codes[data], starts, ends))
-        return WordBatch(data, starts, ends, np.searchsorted(starts, offsets), hashes)
+        return WordBatch(data, offsets, starts, ends, np.searchsorted(starts, offsets), hashes)
 
     def runs(self, batch: WordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``size`` words within one text."""
