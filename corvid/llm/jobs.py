@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import decontaminate, packing, pii, quality, secrets, simhash, spans, toxicity, urls
+from corvid.llm import (decontaminate, lm, packing, pii, quality, repeats, secrets, simhash, spans,
+                        toxicity, urls)
 from corvid.session import checkpoint_root
 
 
@@ -103,3 +104,17 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     found = toxicity.toxicity(documents, _table(spark, root, "labels"), ~_held_out(5))
     return found.select("doc_id", _held_out(5).alias("held_out"), F.col("toxicity").alias("score"),
                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log10 probability; a tenth is held out from training."""
+    documents = _table(spark, root, "documents").select("doc_id", "text", (~_held_out(10)).alias("trains"))
+    return lm.score_texts(documents, "trains").select(
+        F.col("id").alias("doc_id"), (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document stand in an earlier one, and a digest of the rest."""
+    return repeats.remove_repeats(_table(spark, root, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
