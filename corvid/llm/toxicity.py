@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,7 +183,8 @@ def train(docs: DataFrame, labels: DataFrame, pairs: np.ndarray, id_col: str, te
                                              names=["toxic", "features"])
 
     checkpoint_root(docs.sparkSession)
-    rows = (docs.join(sample, docs[id_col] == F.col("_id")).select("toxic", F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).cast("string").alias("text"))
+    rows = (texts.join(sample, F.col("_doc") == F.col("_id")).select("toxic", "text")
             .mapInArrow(run, "toxic int, features array<long>")
             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
@@ -196,13 +198,15 @@ def train(docs: DataFrame, labels: DataFrame, pairs: np.ndarray, id_col: str, te
               .limit(max_features).select("feature"))
     names = np.array(sorted(r[0] for r in chosen.collect()), np.int64)
     kept = F.broadcast(docs.sparkSession.createDataFrame([(int(n),) for n in names], "feature long"))
+    # Compact columns: Python objects for every hit would fill the driver.
     hits = (rows.select("row", "toxic", F.explode("features").alias("feature")).join(kept, "feature")
-            .groupBy("row").agg(F.collect_list("feature").alias("features"), F.first("toxic").alias("toxic")).collect())
-    rest = [size[c] - sum(r["toxic"] == c for r in hits) for c in (0, 1)]
-    y = np.array([r["toxic"] for r in hits] + [0, 1], float)
-    mass = np.array([1.0] * len(hits) + rest)
-    row = np.repeat(np.arange(len(hits)), [len(r["features"]) for r in hits])
-    column = np.searchsorted(names, np.array([f for r in hits for f in r["features"]], np.int64))
+            .groupBy("row").agg(F.collect_list("feature").alias("features"), F.first("toxic").alias("toxic"))
+            .select("toxic", "features").toArrow().combine_chunks())
+    toxic = hits["toxic"].to_numpy()
+    rest = [size[c] - int((toxic == c).sum()) for c in (0, 1)]
+    y, mass = np.append(toxic, [0, 1]).astype(float), np.append(np.ones(len(toxic)), rest)
+    row = np.repeat(np.arange(len(toxic)), pc.list_value_length(hits["features"]).to_numpy())
+    column = np.searchsorted(names, pc.list_flatten(hits["features"]).to_numpy())
     weights, bias = _fit(y, mass, row, column, len(names))
     return names, weights, bias + math.log(totals[1] / totals[0]) - math.log(size[1] / size[0])
 
@@ -222,7 +226,7 @@ def _fit(y: np.ndarray, mass: np.ndarray, row: np.ndarray, column: np.ndarray, n
 
 def toxicity(docs: DataFrame, labels: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text",
              label_col: str = "toxic", buckets: int = 1 << 20, max_per_class: int = 10_000,
-             max_features: int = 20_000) -> DataFrame:
+             max_features: int = 5_000) -> DataFrame:
     """``docs`` with ``toxicity``, the probability that a text is toxic.
 
     ``labels(id, label)`` gives 1 for toxic and 0 for clean texts; only rows for
