@@ -92,7 +92,8 @@ def train_nce(counts: np.ndarray, size: int = 24, noise_per_word: int = 5, steps
               seed: int = 1) -> LogBilinear:
     """Fit to ``counts[context pair, next class]`` by noise-contrastive
     estimation: tell observed classes from ``noise_per_word`` ones drawn by
-    frequency.  Adam on the whole table, so the result is repeatable."""
+    frequency.  Vectors are drawn to zero by a standard normal prior, which few
+    texts cannot outweigh.  Adam on the whole table, so the result is repeatable."""
     total, rng = counts.shape[1], np.random.default_rng(seed)
     counts = counts.astype(np.float32)
     tokens, seen = max(counts.sum(), 1), counts.sum(axis=1, keepdims=True)
@@ -114,7 +115,7 @@ def train_nce(counts: np.ndarray, size: int = 24, noise_per_word: int = 5, steps
         for place, which in enumerate((two, one)):
             order, begins = grouped(which)
             moved[place, which[order[begins]]] = np.add.reduceat(back[order], begins) if len(begins) else 0
-        for i, g in enumerate((moved, slope.T @ context, slope.sum(axis=0))):
+        for i, g in enumerate((moved + places / tokens, slope.T @ context + target / tokens, slope.sum(axis=0))):
             first[i] = 0.9 * first[i] + 0.1 * g
             second[i] = 0.99 * second[i] + 0.01 * g * g
             weights[i] = weights[i] - rate * (first[i] / (1 - 0.9 ** step)) / (np.sqrt(second[i] / (1 - 0.99 ** step)) + 1e-9)
