@@ -23,12 +23,13 @@ from corvid.llm.words import WordBatch, WordHasher, pieces
 def shard_texts(docs: DataFrame, id_col: str, text_col: str, shard_bytes: int, *more: str) -> tuple[DataFrame, int]:
     """``(shard, id, text, *more)`` and the number of shards.
 
-    Shards grow in number with the corpus, not in size, and are at least three
-    times as many as shuffle partitions, so that those fill evenly.
+    Shards grow in number with the corpus, not in size, and are at least twice as
+    many as shuffle partitions: enough to fill those evenly, and few enough that
+    the messages between shards and ranges do not outnumber small documents.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    least = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count = max(least, -(-total // shard_bytes))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), *more)
     return rows.select(F.pmod(F.xxhash64("id", F.length("text")), F.lit(count)).cast("int").alias("shard"),
