@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corvid.session import checkpoint_root
 
 
-def reachable(start: DataFrame, edges: DataFrame, max_levels: int = 10_000) -> DataFrame:
+def reachable(start: DataFrame, edges: DataFrame) -> DataFrame:
     """All ``node`` values reachable from ``start`` (itself included) over
     ``edges(src, dst)``.
 
@@ -20,12 +20,11 @@ def reachable(start: DataFrame, edges: DataFrame, max_levels: int = 10_000) -> D
     checkpoint_root(start.sparkSession)
     visited = start.select("node").distinct().checkpoint()
     frontier = visited
-    for _ in range(max_levels):
+    while True:
         step = (frontier.join(edges, F.col("node") == F.col("src"))
                 .select(F.col("dst").alias("node")).distinct()
                 .join(visited, "node", "left_anti")).checkpoint()
         if step.isEmpty():
-            break
+            return visited
         visited = visited.unionByName(step).checkpoint()
         frontier = step
-    return visited

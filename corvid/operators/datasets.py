@@ -92,7 +92,7 @@ def dataset_edges(members: DataFrame) -> DataFrame:
 
 
 def flatten_splits(datasets: DataFrame, members: DataFrame,
-                   roots: DataFrame | None = None, max_depth: int = 1000) -> DataFrame:
+                   roots: DataFrame | None = None) -> DataFrame:
     """(root_id, leaf_id, leaf_role): Split datasets replaced by their children, recursively.
 
     Any role other than split is a leaf.  A dataset already on the path is
@@ -108,7 +108,7 @@ def flatten_splits(datasets: DataFrame, members: DataFrame,
     frontier = (roots.select(F.col("dataset_id").alias("root_id"), F.col("dataset_id").alias("node"))
                 .distinct().withColumn("path", F.array("node")))
     leaves = None
-    for _ in range(max_depth):
+    while True:
         tagged = (frontier.join(roles, "node", "left")
                   .withColumn("role", F.coalesce("role", F.lit("unknown"))))
         # A split node already on the path (beyond itself) stays a leaf.
@@ -123,8 +123,7 @@ def flatten_splits(datasets: DataFrame, members: DataFrame,
         frontier = nxt.checkpoint()
         leaves = leaves.checkpoint()
         if frontier.isEmpty():
-            break
-    return leaves.distinct()
+            return leaves.distinct()
 
 
 def class_subset(current: DataFrame, labels: DataFrame, classes: list[str]) -> DataFrame:

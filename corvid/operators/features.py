@@ -72,13 +72,13 @@ def _same_group(pdf: pd.DataFrame, keys: list[str], last: pd.Series) -> pd.Serie
 
 
 def _run_by_group(selector: Callable[[pd.DataFrame], pd.DataFrame], keys: list[str],
-                  per_item: bool, combinable: bool, max_rows: int):
+                  per_item: bool, combinable: bool):
     """A ``mapInPandas`` body for input clustered and sorted by ``keys``.
 
     Every call of the selector sees whole groups: the rows of the last group
     in a batch are carried into the next batch.  When the selector is
-    combinable, a carried group that grows past ``max_rows`` is reduced to
-    its winners on the way, so memory stays bounded however large a group is.
+    combinable, a carried group is reduced to its winners after every batch,
+    so memory stays bounded however large a group is.
     """
     drop = [k for k in keys if k.startswith("_")]
 
@@ -101,7 +101,7 @@ def _run_by_group(selector: Callable[[pd.DataFrame], pd.DataFrame], keys: list[s
             done, carry = pdf[~tail], pdf[tail]
             if len(done):
                 yield apply(done)
-            if combinable and len(carry) > max_rows:
+            if combinable:
                 reduced = apply(carry)
                 carry = reduced.assign(**{k: carry[k].iloc[0] for k in drop})
         if carry is not None and len(carry):
@@ -111,9 +111,8 @@ def _run_by_group(selector: Callable[[pd.DataFrame], pd.DataFrame], keys: list[s
 
 
 def select_custom(features: DataFrame, selector: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
-                  order: list[Column] | None = None, combinable: bool = True,
-                  per_item: bool = True, salt_buckets: int = 64,
-                  max_rows: int = 100_000) -> DataFrame:
+                  order: list[Column] | None = None, combinable: bool = False,
+                  per_item: bool = True, salt_buckets: int = 64) -> DataFrame:
     """Resolve each item's values with a caller's rule.
 
     A rule given as an ordering (``order``, first row wins) stays in the
@@ -124,12 +123,13 @@ def select_custom(features: DataFrame, selector: Callable[[pd.DataFrame], pd.Dat
     then choose per item itself, which is far faster).  An item's rows never
     straddle two calls.
 
-    When the selector can be applied to any subset and then again to the
-    winners (``combinable``, true for "pick the best row" rules), a first
+    Set ``combinable`` only for a selector that may be applied to any part of an
+    item and then again to the winners ("pick the best row" rules, but not a
+    majority vote): a first
     round runs per item and salt bucket, so an item holding a large share of
     the rows is split across tasks; the second round sees at most
-    ``salt_buckets`` winners per item.  A non-combinable selector needs each
-    item whole in one task.
+    ``salt_buckets`` winners per item.  Any other selector sees each item whole,
+    in one task.
     """
     if selector is None:
         w = Window.partitionBy("item_id").orderBy(*(order or newest_order()))
@@ -138,7 +138,7 @@ def select_custom(features: DataFrame, selector: Callable[[pd.DataFrame], pd.Dat
     schema = features.schema
 
     def by_group(df: DataFrame, keys: list[str]) -> DataFrame:
-        body = _run_by_group(selector, keys, per_item, combinable, max_rows)
+        body = _run_by_group(selector, keys, per_item, combinable)
         return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(body, schema=schema)
 
     if not combinable:

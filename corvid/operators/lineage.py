@@ -49,7 +49,7 @@ def child_runs(runs: DataFrame, run_edges: DataFrame, parent: int | None = None)
                     F.lit(False).alias("missing"))
     return (kids.join(r, "child_id", "left")
             .select("child_id", "status", "workflow_id", "description_head",
-                    F.coalesce("missing", F.lit(True)).alias("missing")))
+                    F.coalesce("missing", F.lit(True)).alias("missing")).orderBy("child_id"))
 
 
 def _linked_files(run_assets: DataFrame, assets: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def validate_sweep(runs: DataFrame, run_edges: DataFrame, run_assets: DataFrame,
     zero = F.lit(0).cast("long")
     return out.select("run_id", "role", "status",
                       *[F.coalesce(c, zero).alias(c) for c in
-                        ("n_asset_files", "n_metadata_files", "n_with_url", "n_features")])
+                        ("n_asset_files", "n_metadata_files", "n_with_url", "n_features")]).orderBy("run_id")
 
 
 def sweep_audit(runs: DataFrame, run_edges: DataFrame, run_assets: DataFrame,

@@ -169,7 +169,12 @@ def build_hierarchy(spark: SparkSession, root: str, out: str | None = None) -> D
     frame.write.mode("overwrite").parquet(f"{target}/memberships")
     written = spark.read.schema(HIERARCHY_SCHEMA).parquet(f"{target}/memberships")
     ds_id = F.xxhash64(F.col("dataset"))
-    datasets = written.groupBy("dataset").agg(F.first("types").alias("types")).select(
+    # A child without members has no rows of its own, but is a dataset all the same.
+    leaf = F.when(F.col("child").endswith("training"), F.array(*map(F.lit, LEAF_TYPES["training"]))).otherwise(
+        F.array(*map(F.lit, LEAF_TYPES["testing"])))
+    named = written.select("dataset", "types").unionByName(
+        written.where("child is not null").select(F.col("child").alias("dataset"), leaf.alias("types")))
+    datasets = named.groupBy("dataset").agg(F.first("types").alias("types")).select(
         ds_id.alias("dataset_id"), F.col("dataset").alias("name"), "types",
         F.lit("1.0.0").alias("version"), F.lit(1).cast("long").alias("version_seq"))
     datasets.write.mode("overwrite").parquet(f"{target}/datasets")

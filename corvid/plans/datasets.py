@@ -68,6 +68,10 @@ def union_members(spark: SparkSession, root: str, a: int | None = None, b: int |
     return ds.union_members(cat.members, a, b)
 
 
+# A change of members raises the second number of a version like 1.2.0.
+NEXT_VERSION = "concat_ws('.', split_part(version, '.', 1), try_cast(split_part(version, '.', 2) AS INT) + 1, '0')"
+
+
 def add_members(spark: SparkSession, root: str, dataset_id: int | None = None,
                 out: str | None = None) -> DataFrame:
     """Add test-side Image assets to a dataset as a new version.
@@ -88,6 +92,7 @@ def add_members(spark: SparkSession, root: str, dataset_id: int | None = None,
     new_seq = seq + 1 if added else seq
     (cat.datasets.where(F.col("dataset_id") == d)
      .withColumn("version_seq", F.lit(new_seq).cast("long"))
+     .withColumn("version", F.expr(NEXT_VERSION) if added else F.col("version"))
      .write.mode("overwrite").parquet(f"{target}/datasets"))
     return written
 
@@ -261,13 +266,15 @@ def anchored_slice(spark: SparkSession, root: str, anchors: list[int] | None = N
     w = {"run_assets": _write_table(spark, target, "run_assets",
                                     cat.run_assets.join(run_ids, "run_id", "left_semi").distinct())}
     asset_ids = w["run_assets"].select("asset_id").distinct()
-    w["assets"] = _write_table(spark, target, "assets",
-                               cat.assets.dropDuplicates(["asset_id"]).join(asset_ids, "asset_id", "left_semi"))
     w["features"] = _write_table(spark, target, "features", (
         cat.features.join(run_ids, "run_id", "left_semi")
         .unionByName(cat.features.join(asset_ids.withColumnRenamed("asset_id", "item_id"),
                                        "item_id", "left_semi"))
         .distinct()))
+    # Features also name files of other runs: those are copied, not followed.
+    named = asset_ids.unionByName(w["features"].select(F.col("item_id").alias("asset_id"))).distinct()
+    w["assets"] = _write_table(spark, target, "assets",
+                               cat.assets.dropDuplicates(["asset_id"]).join(named, "asset_id", "left_semi"))
     all_runs = run_ids.unionByName(w["features"].select("run_id")).distinct()
     w["runs"] = _write_table(spark, target, "runs", cat.runs.join(all_runs, "run_id", "left_semi"))
     w["run_edges"] = _write_table(spark, target, "run_edges", cat.run_edges.join(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corvid.plans.features import next_run_id
 from corvid.session import job_dir
-from corvid.sources.tables import Catalog
+from corvid.sources.tables import Catalog, table_path
 from corvid.streaming.labels import read_labels, start_label_stream
 
 
@@ -15,13 +15,18 @@ def label_assets_stream(spark: SparkSession, root: str, run_id: int | None = Non
     """Label the asset table as a stream until every row present is consumed.
 
     Returns the labeling run's rows in the feature store.  Passing the same
-    ``store`` and ``checkpoint`` again resumes where the last run stopped.
+    ``store`` and ``checkpoint`` again resumes where the last run stopped.  New
+    assets must arrive as new files in the table's folder; a table that is one
+    single file is read once.
     """
     cat = Catalog(spark, root)
     r = next_run_id(cat) if run_id is None else run_id
     base = job_dir(spark, "label_assets_stream")
     store = store or f"{base}/features"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    query = start_label_stream(spark, root, cat.terms, r, store, checkpoint, glob="assets.parquet")
+    table = table_path(root, "assets")
+    single = any(f.rstrip("/").endswith("/assets.parquet") for f in cat.assets.inputFiles())
+    source, glob = (root, "assets.parquet") if single else (table, None)
+    query = start_label_stream(spark, source, cat.terms, r, store, checkpoint, glob=glob)
     query.awaitTermination()
     return read_labels(spark, store, r)

@@ -11,12 +11,16 @@ Progress is kept in the query's checkpoint; restarting resumes from it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators.labels import with_filename_label
 from corvid.sources.tables import SCHEMAS
 
+# Columns of the feature store; the run id is a folder name.
+STORED = "item_id long, label string, confidence float, run_id long"
+
 
 def _store_ids(spark: SparkSession, store: str, run_id: int, low: int, high: int) -> DataFrame:
     """Ids the store already holds for the run, within ``[low, high]``.
@@ -26,8 +30,10 @@ def _store_ids(spark: SparkSession, store: str, run_id: int, low: int, high: int
     carry ids above the stored ones), so a batch does not read the whole run.
     """
     try:
-        stored = spark.read.parquet(store)
-    except Exception:  # the store does not exist before the first append
+        stored = spark.read.schema(STORED).parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # reading a store that exists must not pass for an empty one
         return spark.createDataFrame([], "item_id bigint")
     return (stored.where((F.col("run_id") == run_id) & F.col("item_id").between(low, high))
             .select("item_id"))
@@ -76,6 +82,5 @@ def start_label_stream(spark: SparkSession, source: str, terms: DataFrame, run_i
 
 
 def read_labels(spark: SparkSession, store: str, run_id: int) -> DataFrame:
-    # run_id comes back from folder names, which Spark would type as INT
-    return (spark.read.parquet(store).where(F.col("run_id") == run_id)
-            .select("item_id", F.col("run_id").cast("long"), "label", F.col("confidence").cast("float")))
+    return (spark.read.schema(STORED).parquet(store).where(F.col("run_id") == run_id)
+            .select("item_id", "run_id", "label", "confidence"))

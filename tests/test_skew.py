@@ -90,7 +90,7 @@ def test_selector_sees_whole_items_across_small_batches(spark):
     old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        for kwargs in ({"per_item": True}, {"per_item": False}, {"per_item": False, "max_rows": 5},
+        for kwargs in ({"per_item": True, "combinable": True}, {"per_item": False}, {"per_item": False, "combinable": True},
                        {"combinable": False, "per_item": True}):
             got = {r["item_id"]: r["run_id"] for r in
                    select_custom(df, highest_confidence, salt_buckets=4, **kwargs).collect()}
