@@ -40,7 +40,7 @@ def mod97_valid(match: Column) -> Column:
 CERTAIN = (
     Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", hint="@"),
     Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+",
-         lambda m: m.rlike(r"^0*+(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(\.0*+(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"), "."),
+         lambda m: m.rlike(r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"), "."),
     Rule("card", r"[0-9](?:[ -]?[0-9]){15,}+",
          lambda m: F.length(_digits(m)).between(16, 19) & luhn_valid(m)),
     Rule("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(8, 15), "+"),
