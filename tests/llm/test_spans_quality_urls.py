@@ -18,7 +18,7 @@ def test_personal_data_and_masks(documents):
         1: "Write to a.b@mail.example.com_c@x.org, 10.0.0.255 or 10.0.0.256.",
         2: "é card 4111 1111 1111 1111 and 4111 1111 1111 1112, call +1 (212) 555-0100.",
         3: "IBAN DE89 3704 0044 0532 0130 00 but not DE88 3704 0044 0532 0130 00",
-        4: "phone (212) 555-0100; lot (212) 555-0101", 5: None, 6: "", 7: "1" * 60_000 + "a" * 60_000 + "@",
+        4: "phone (212) 555-0100; " + "crates of apples, " * 3 + "lot (212) 555-0101", 5: None, 6: "", 7: "1" * 60_000 + "a" * 60_000 + "@",
     }
     docs = documents(list(texts.items()) + [(1, texts[1]), (None, "x@y.zz")]).selectExpr(
         "*", "1 as certain", "2 as row", "3 as email", "4 as _text")
