@@ -58,10 +58,14 @@ def seeded_rank(df: DataFrame, keys: Sequence[str], id_col: str, seed: int,
 
 
 def score_bucket_desc(score: Column) -> Column:
-    """A bucket that grows as ``score`` falls: log-spaced, so crowded small
-    probabilities still spread over many buckets.  Non-positive scores share
-    the last bucket."""
-    return F.when(score > 0, -F.floor(F.log2(score) * 64)).otherwise(F.lit(1 << 30)).cast("long")
+    """A bucket that grows as ``score`` falls: log-spaced by the distance from 1
+    above one half and by the distance from 0 below, so probabilities crowded at
+    either end still spread over many buckets.  Scores of 1 and more share the
+    first bucket, non-positive ones the last."""
+    return (F.when(score >= 1, F.lit(-(1 << 30)))
+            .when(score > 0.5, F.floor(F.log2(F.lit(1.0) - score) * 64))
+            .when(score > 0, -F.floor(F.log2(score) * 64))
+            .otherwise(F.lit(1 << 30)).cast("long"))
 
 
 def value_rank(df: DataFrame, keys: Sequence[str], col: str, name: str = "rank",

@@ -132,6 +132,19 @@ def accuracy(predictions: DataFrame, truth: DataFrame) -> DataFrame:
                                      F.count("true_label"))).alias("accuracy"))
 
 
+def matched_accuracy(predictions: DataFrame, matched: DataFrame) -> DataFrame:
+    """:func:`accuracy` from predictions already matched to the truth; runs
+    without a match come from ``predictions``, of which only the run ids are read."""
+    none = F.lit(None).cast("string")
+    runs = predictions.select("run_id").distinct().select(
+        "run_id", none.alias("true_label"), none.alias("predicted_class"))
+    rows = matched.select("run_id", "true_label", "predicted_class").unionByName(runs)
+    return rows.groupBy("run_id").agg(
+        F.count("true_label").alias("n_samples"),
+        (F.lit(100.0) * F.try_divide(F.count_if(F.col("predicted_class") == F.col("true_label")),
+                                     F.count("true_label"))).alias("accuracy"))
+
+
 def one_vs_rest(matched: DataFrame, classes: DataFrame) -> DataFrame:
     """One row per matched prediction and class of the class list.
 

@@ -151,8 +151,10 @@ def parameter_effects(spark: SparkSession, root: str) -> DataFrame:
     so a sweep's parameters can be compared without reading every run."""
     cat = Catalog(spark, root)
     truth = _truth(cat)
-    metrics = ev.accuracy(cat.predictions, truth).join(
-        ev.auc_micro(cat.predictions, _counts(cat, truth)), "run_id")
+    checkpoint_root(spark)
+    matched = ev.matched_predictions(cat.predictions, truth).checkpoint()
+    counts = ev.score_counts(ev.one_vs_rest(matched, ev.class_list(truth)))
+    metrics = ev.matched_accuracy(cat.predictions, matched).join(ev.auc_micro(cat.predictions, counts), "run_id")
     return ev.parameter_effects(cat.run_edges, cat.runs, metrics)
 
 
@@ -194,21 +196,23 @@ def softmax_argmax(spark: SparkSession, root: str) -> DataFrame:
 METRIC_COLUMNS = ["Experiment", "Execution_RID", "Samples", "Accuracy"]
 
 
-def metrics_frame(cat: Catalog, truth: DataFrame | None = None,
+def metrics_frame(cat: Catalog, truth: DataFrame | None = None, matched: DataFrame | None = None,
                   counts: DataFrame | None = None) -> DataFrame:
     """One row of accuracy and AUC metrics per run (not yet written).
 
-    ``truth`` and ``counts`` may be passed in already materialised, so every
-    metric reads them instead of recomputing them.
+    ``truth``, ``matched`` (predictions with their true class) and ``counts``
+    may be passed in already materialised, so every metric reads them instead
+    of recomputing them.
     """
     truth = _truth(cat) if truth is None else truth
-    counts = _counts(cat, truth) if counts is None else counts
+    matched = ev.matched_predictions(cat.predictions, truth) if matched is None else matched
+    counts = ev.score_counts(ev.one_vs_rest(matched, ev.class_list(truth))) if counts is None else counts
     classes = ev.class_names(truth)
     per_class = ev.auc_per_class(cat.predictions, counts, classes)
     all_names = ordered_class_names(cat.terms)
     wide = (per_class.groupBy("run_id").pivot("class", all_names)
             .agg(F.first("auc")) if all_names else per_class.select("run_id").distinct())
-    acc = ev.accuracy(cat.predictions, truth)
+    acc = ev.matched_accuracy(cat.predictions, matched)
     micro = ev.auc_micro(cat.predictions, counts)
     macro = ev.auc_macro(per_class)
     runs = cat.runs.select("run_id", "experiment")
@@ -235,8 +239,8 @@ def metrics_table(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
     cat = Catalog(spark, root)
     checkpoint_root(spark)
-    # The truth (one row per item) and the per-score counts feed every metric;
-    # both are written once to the checkpoint folder and read from there.
+    # The truth (one row per item), the predictions matched to it and the counts
+    # per score feed every metric; each is written once to the checkpoint folder.
     run = ev.ground_truth_run_id(cat.features)
     truth = ev.ground_truth_labels(cat.features, cat.terms, run).checkpoint()
     if truth.isEmpty():
@@ -247,8 +251,9 @@ def metrics_table(spark: SparkSession, root: str, out: str | None = None) -> Dat
     dup_files = duplicate_outputs(cat.run_assets, cat.assets).count()
     if dup_files:
         log.warning("%d prediction files are byte-identical across runs", dup_files)
-    counts = _counts(cat, truth).checkpoint()
-    frame = metrics_frame(cat, truth, counts)
+    matched = ev.matched_predictions(cat.predictions, truth).checkpoint()
+    counts = ev.score_counts(ev.one_vs_rest(matched, ev.class_list(truth))).checkpoint()
+    frame = metrics_frame(cat, truth, matched, counts)
     target = out or job_dir(spark, "metrics_table")
     # One file: the rows (one per run) meet in one writer task, while every
     # stage before the write keeps its full parallelism.

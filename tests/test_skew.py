@@ -97,3 +97,14 @@ def test_selector_sees_whole_items_across_small_batches(spark):
             assert got == {k: v[1] for k, v in want.items()}, kwargs
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def test_scores_crowded_near_one_spread_over_buckets(spark):
+    rng = random.Random(2)
+    scores = {1.0, 0.5} | {1 - 10 ** -rng.uniform(0.5, 9) for _ in range(1500)}
+    df = spark.createDataFrame([("hot", i, s, 1) for i, s in enumerate(scores)], SCHEMA)
+    got = running_totals(df, ["key"], score_bucket_desc(F.col("score")), [F.col("score").desc()], {"run": F.col("v")})
+    ranked = {s: i for i, s in enumerate(sorted(scores, reverse=True), 1)}
+    assert {r["score"]: r["run"] for r in got.select("score", "run").collect()} == ranked
+    largest = df.groupBy(score_bucket_desc(F.col("score"))).count().agg(F.max("count")).first()[0]
+    assert largest < 20
