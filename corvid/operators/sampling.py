@@ -13,11 +13,12 @@ from __future__ import annotations
 import hashlib
 import warnings
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.allocation import ceil_share, largest_remainder
 from corvid.functions.running import seeded_rank, value_rank
+from corvid.functions.seeded import hash_bucket, seeded_hash
 
 
 class ClassBiasedWarning(UserWarning):
@@ -36,10 +37,29 @@ def _quota_col(quota: dict[str, int], label: str = "label"):
                       [F.col(label)], F.lit(0))
 
 
-def _seeded_class_order(classes, seed: int) -> list[str]:
-    def key(c):
-        return (hashlib.md5(f"{seed}:{c}".encode()).hexdigest(), c)
-    return sorted(classes, key=key)
+def purpose_seed(seed: int, purpose: str) -> int:
+    """An own seed for each use of one seed, so that the orders drawn from it are unrelated."""
+    return int(hashlib.md5(f"{purpose}/{seed}".encode()).hexdigest()[:12], 16)
+
+
+def first_by_hash(items: DataFrame, quota: dict[str, int] | int, seed: int, id_col: str = "item_id",
+                  label: str = "label") -> DataFrame:
+    """The first rows in seeded order: ``quota`` per class, or in all if it is one number.
+
+    Rows are counted per hash bucket first; buckets beyond the one in which a
+    quota is reached are dropped before anything is ranked, so the ranking
+    handles little more than the rows that are kept.
+    """
+    keys = [label] if isinstance(quota, dict) else []
+    wanted = _quota_col(quota, label) if keys else F.lit(quota)
+    rows = items.withColumn("_b", hash_bucket(seeded_hash(seed, id_col)))
+    # At most 4,096 counts per class.
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    due = (rows.groupBy(*keys, "_b").count()
+           .withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0)))
+           .where(F.col("_before") < wanted).select(*keys, "_b"))
+    near = rows.join(due, [*keys, "_b"], "left_semi").select(id_col, label)
+    return seeded_rank(near, keys, id_col, seed, "_r").where(F.col("_r") <= wanted).drop("_r")
 
 
 def balanced_sample(items: DataFrame, n: int | None, seed: int = 42,
@@ -66,16 +86,15 @@ def balanced_sample(items: DataFrame, n: int | None, seed: int = 42,
                 warnings.warn(f"sample of {n} from {k} classes is class-biased", ClassBiasedWarning,
                               stacklevel=2)
             q, r = divmod(n, k)
-            extra = set(_seeded_class_order(sizes, seed + 1)[:r])
+            drawn = purpose_seed(seed, "classes that give one more")
+            extra = set(sorted(sizes, key=lambda c: (hashlib.md5(f"{drawn}:{c}".encode()).hexdigest(), c))[:r])
             quota = {c: q + (1 if c in extra else 0) for c in sizes}
             short = n - sum(min(quota[c], s) for c, s in sizes.items())
-            ranked = seeded_rank(items, [label], id_col, seed, "_r")
-            take = F.col("_r") <= _quota_col(quota, label)
-            chosen = ranked.where(take).drop("_r")
+            chosen = first_by_hash(items, quota, seed, id_col, label)
             if short > 0:
-                pool = seeded_rank(ranked.where(~take).drop("_r"), [], id_col, seed + 2, "_r2")
-                chosen = chosen.unionByName(pool.where(F.col("_r2") <= short).drop("_r2"))
-    out = seeded_rank(chosen, [], id_col, seed + 3, "position")
+                left = items.join(chosen.select(id_col), id_col, "left_anti").select(id_col, label)
+                chosen = chosen.unionByName(first_by_hash(left, short, purpose_seed(seed, "top-up"), id_col, label))
+    out = seeded_rank(chosen, [], id_col, purpose_seed(seed, "position"), "position")
     return out.withColumn("position", F.col("position").cast("int"))
 
 

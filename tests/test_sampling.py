@@ -150,3 +150,12 @@ def test_seeded_and_value_rank_are_exact(spark):
         assert row[1] == 1 and row[2] == row[3] == row[4]
     v = value_rank(df, [], "item_id", buckets=16)
     assert all(row["rank"] == row["item_id"] + 1 for row in v.collect())
+
+
+def test_first_rows_by_hash_equal_a_full_ranking(spark):
+    df = items(spark, {"a": 9000, "b": 30, "c": 2})
+    quota = {"a": 7, "b": 7, "c": 7}
+    full = seeded_rank(df, ["label"], "item_id", 42, "r").where("r <= 7").drop("r")
+    assert sorted(map(tuple, sp.first_by_hash(df, quota, 42).collect())) == sorted(map(tuple, full.select("item_id", "label").collect()))
+    pooled = seeded_rank(df, [], "item_id", 42, "r").where("r <= 11").select("item_id", "label")
+    assert sorted(map(tuple, sp.first_by_hash(df, 11, 42).collect())) == sorted(map(tuple, pooled.collect()))
