@@ -5,8 +5,10 @@ from __future__ import annotations
 import io
 import os
 import pickle
+import struct
 import tarfile
 import tempfile
+import zlib
 
 import numpy as np
 import pytest
@@ -18,6 +20,7 @@ from corvid.functions import pixels as px
 from corvid.operators import images as im
 from corvid.sources import batches
 from corvid.sources import predictions as pf
+from corvid.sources.image_files import read_image_folder
 
 TERMS = "vocabulary string, name string, ordinal int"
 IMAGES = "archive string, batch string, position int, filename string, label_index int, data binary"
@@ -114,3 +117,25 @@ def test_prediction_files_round_trip_and_layout_check(spark):
     assert back.where(F.col("source_file").isNull()).count() == 0
     with pytest.raises((PySparkException, Py4JJavaError), match="header"):
         pf.read_prediction_files(spark, {("b", "a"): paths}).collect()
+
+
+def _png(pixels: bytes, channels: int) -> bytes:
+    """A picture two pixels wide and one high."""
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    header = struct.pack(">IIBBBBB", 2, 1, 8, {1: 0, 3: 2, 4: 6}[channels], 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(b"\0" + pixels)) + chunk(b"IEND", b"")
+
+
+def test_every_image_becomes_rgb_and_unreadable_ones_keep_a_row(spark, tmp_path):
+    files = {"grey.png": _png(bytes([7, 9]), 1), "colour.png": _png(bytes([1, 2, 3, 4, 5, 6]), 3),
+             "alpha.png": _png(bytes([1, 2, 3, 255, 4, 5, 6, 255]), 4),
+             "broken.png": b"made up for the test: not a picture"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    got = {os.path.basename(r["path"]): r for r in read_image_folder(spark, str(tmp_path)).collect()}
+    assert bytes(got["grey.png"]["pixels"]) == bytes([7, 7, 7, 9, 9, 9])
+    assert bytes(got["colour.png"]["pixels"]) == bytes(got["alpha.png"]["pixels"]) == bytes([1, 2, 3, 4, 5, 6])
+    assert got["alpha.png"]["channels"] == 3 and (got["alpha.png"]["height"], got["alpha.png"]["width"]) == (1, 2)
+    assert tuple(got["broken.png"])[1:] == (None, None, None, None)
