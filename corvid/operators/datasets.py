@@ -192,13 +192,15 @@ def denormalize(current_images: DataFrame, assets: DataFrame, features: DataFram
     """One wide table: each member with its asset row and feature rows (table__column).
 
     The membership is made distinct first, so a repeated or empty
-    association path neither repeats nor removes rows.
+    association path neither repeats nor removes rows.  Only the members'
+    features are made distinct.
     """
     m = current_images.select(F.col("element_id").alias("members__element_id")).distinct()
     a = assets.dropDuplicates(["asset_id"]).select(
         F.col("asset_id").alias("members__element_id"),
         F.col("filename").alias("assets__filename"), F.col("length").alias("assets__length"))
-    f = features.distinct().select(
+    wanted = m.select(F.col("members__element_id").alias("item_id"))
+    f = features.join(wanted, "item_id", "left_semi").distinct().select(
         F.col("item_id").alias("members__element_id"), F.col("run_id").alias("features__run_id"),
         F.col("label").alias("features__label"), F.col("confidence").alias("features__confidence"))
     return m.join(a, "members__element_id", "left").join(f, "members__element_id", "left")

@@ -34,17 +34,20 @@ def select_newest(features: DataFrame) -> DataFrame:
     """Each item's newest value: later created_at, then higher run_id, then
     label ascending (nulls last), then higher confidence.
 
-    The newest (created_at, run_id) per item is found with a plain
-    aggregate, whose partial results combine before the shuffle; only rows
-    tied on it go through the ordered window, so an item with many values
-    never sorts them all in one task.
+    One aggregate over a struct that orders like :func:`newest_order`: its
+    partial results combine before the shuffle, so an item with many values
+    sends one row per task.
     """
-    best = features.groupBy("item_id").agg(F.max(F.struct("created_at", "run_id")).alias("_k"))
-    tied = (features.join(best, "item_id")
-            .where(F.struct("created_at", "run_id") == F.col("_k")).drop("_k"))
-    w = Window.partitionBy("item_id").orderBy(*newest_order())
-    return (tied.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select(*FEATURE_COLUMNS))
+    def last(value: Column) -> list[Column]:
+        """Larger values first, nulls last."""
+        return [value.isNull(), -value]
+
+    nan = F.coalesce(F.isnan("confidence"), F.lit(False))
+    order = [*last(F.unix_micros("created_at")), *last(F.col("run_id")), F.col("label").isNull(), F.col("label"),
+             F.col("confidence").isNull(), ~nan, -F.col("confidence")]
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
+    best = features.groupBy("item_id").agg(F.min_by(F.struct(*FEATURE_COLUMNS[1:]), key).alias("_v"))
+    return best.select("item_id", *[F.col(f"_v.{c}").alias(c) for c in FEATURE_COLUMNS[1:]])
 
 
 def select_by_execution(features: DataFrame, run_id: int) -> DataFrame:

@@ -39,9 +39,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be storage every executor sees.  When the session
-    has none (a local run), one is set under the session's warehouse folder,
-    which Spark already treats as shared table storage.
+    On a cluster this must be storage every executor sees, so a cluster session
+    without the setting is refused.  For a local run without it, a folder is set
+    under the session's warehouse folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_corvid_checkpoints"
     sc.setCheckpointDir(configured)
