@@ -79,7 +79,9 @@ class Restorer:
         return [(x * n, 0.0) for x in letters for n in range(1, min(times, 2) + 1)] or [(sign, 0.0)]
 
     def restore(self, written: str) -> str:
+        """Time grows with the length only; short strings are remembered."""
         if written not in self.known:
+            parts: list[str] = []
             best = {0: (0.0, None)}  # last letter class -> score, letters as a linked list
             for run in re.finditer(r"(.)\1*", written, re.S):
                 reached: dict = {}
@@ -91,17 +93,28 @@ class Restorer:
                             score, at = score + self.pairs[at][now], now
                         if at not in reached or score > reached[at][0]:
                             reached[at] = (score, (path, text))
+                if len(reached) == 1:  # every choice before is settled
+                    [(at, (score, path))] = reached.items()
+                    parts += self._letters(path)
+                    reached = {at: (score, None)}
                 best = reached
             _, path = max(best.items(), key=lambda x: x[1][0] + self.pairs[x[0]][0])[1]
-            parts = []
-            while path:
-                path, text = path
-                parts.append(text)
+            plain = "".join(parts + self._letters(path))
+            if len(written) > 200:
+                return plain
             if len(self.known) > 100_000:
                 self.known.clear()
-            self.known[written] = "".join(reversed(parts))
+            self.known[written] = plain
         return self.known[written]
 
+    @staticmethod
+    def _letters(path: tuple | None) -> list[str]:
+        parts = []
+        while path:
+            path, text = path
+            parts.append(text)
+        return parts[::-1]
+
 
 class ToxicFeatures:
     """Hashed words and word beginnings of texts, restored spellings included."""
@@ -139,8 +152,7 @@ class ToxicFeatures:
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of texts and their features; a feature may repeat."""
         words = self.hasher.split(texts)
-        found = [(t, self.restorer.restore(s[:200])) if len(s) <= 200 else (t, s) for t, s in
-                 self.disguised(words.data, words.offsets)]
+        found = [(t, self.restorer.restore(s)) for t, s in self.disguised(words.data, words.offsets)]
         owner, features = [words.texts], [self._hashed(words)]
         if found:
             more = self.hasher.split(pa.array([s for _, s in found]))
@@ -240,7 +252,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, trains: Column, id_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made, table = ToxicFeatures(pairs, buckets), np.zeros(buckets)
         table[names] = weights
-        for batch in pieces(batches, "_text"):
+        for batch in pieces(batches, added):
             texts, features = made.of(batch.column(batch.num_columns - 1))
             telling = np.flatnonzero(table[features])
             texts, features = np.divmod(np.unique(texts[telling] * buckets + features[telling]), buckets)
@@ -249,5 +261,6 @@ def toxicity(docs: DataFrame, labels: DataFrame, trains: Column, id_col: str = "
                                              names=[*batch.schema.names[:-1], "toxicity"])
 
     kept = docs.drop("toxicity")
-    rows = kept.withColumn("_text", F.col(text_col).cast("string"))
+    added = max(kept.columns, key=len) + "_"  # longer than every other name, so none is replaced
+    rows = kept.withColumn(added, F.col(text_col).cast("string"))
     return rows.mapInArrow(run, T.StructType([*kept.schema.fields, T.StructField("toxicity", T.DoubleType())]))

@@ -36,13 +36,14 @@ def test_restores_disguised_spellings(documents, corpus):
     restorer = Restorer(letter_pairs(documents([t for _, t, _ in corpus] + [" ".join(BAD * 50)])))
     for written in ("z0rb4g", "zoooorbag", "z o r b a g", "z.o.r.b.a.g", "zor-bag", "zorbag"):
         assert restorer.restore(written) == "zorbag", written
+    assert restorer.restore("z0rb4g" * 5_000) == "zorbag" * 5_000
 
 
 def test_held_out_accuracy_and_disguises(spark, documents, corpus):
     labels = spark.createDataFrame([(i, y) for i, _, y in corpus] + [(None, 1), (3, None)], "doc_id long, toxic int")
     odd = [(900, None), (901, ""), (902, "ta re no fl3ckwit li"), (903, "ta re g r u m p o d li su"), (904, "tare " * 50_000),
            (None, "ta no"), (902, "ta re no fl3ckwit li")]
-    docs = documents([(i, t) for i, t, _ in corpus] + odd).selectExpr("*", "1 as toxic", "2 as _id")
+    docs = documents([(i, t) for i, t, _ in corpus] + odd).selectExpr("*", "1 as toxic", "2 as _id", "3 as _text")
     got = toxicity(docs, labels, F.col("doc_id") % 5 != 0)
     assert got.columns == [*docs.columns, "toxicity"]
     rows = got.collect()
