@@ -144,11 +144,11 @@ def _searcher(phrases: Phrases, slop: int, last: bool = False):
                 found = {(x["text"], x["item"]): x["exact"] for x in row["found"].as_py()}
                 terms, ends, positions = (np.frombuffer(row[c].as_py(), t) for c, t in (
                     ("terms", np.uint64), ("ends", np.int32), ("positions", np.int32)))
-                for p, at, exact in _matches(phrases, terms, ends, positions, slop):
+                for p, at, anchors, exact in _matches(phrases, terms, ends, positions, slop):
                     size = (phrases.rows[p] >= 0).sum()
                     np.add.at(covered, at[exact], 1)
                     np.add.at(covered, at[exact] + size, -1)
-                    texts = np.searchsorted(bases, at, "right") - 1
+                    texts = np.searchsorted(bases, anchors, "right") - 1
                     for text, sure in set(zip(texts.tolist(), exact.tolist())):
                         for item in phrases.items[p]:
                             found[text, item] = sure or found.get((text, item), False)
@@ -167,31 +167,33 @@ def _searcher(phrases: Phrases, slop: int, last: bool = False):
 
 
 def _matches(phrases: Phrases, terms: np.ndarray, ends: np.ndarray, positions: np.ndarray,
-             slop: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(phrase, starts, exact)``: places where all terms stand within ``slop``
-    words of where the phrase has them, and whether all stand there exactly."""
+             slop: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(phrase, starts, anchors, exact)``: places where all terms stand within
+    ``slop`` words of where the phrase has them, and whether all stand there
+    exactly.  An anchor is where the rarest term stands: unlike the start of an
+    inexact match, it never lies before its text."""
     at = _lookup(terms, phrases.terms)
     edges = np.concatenate([[0], ends])
     first, last = np.where(at >= 0, edges[at], 0), np.where(at >= 0, edges[at + 1], 0)
     counts = np.where(phrases.rows >= 0, (last - first)[phrases.rows] if len(last) else 0, len(positions) + 1)
     for p in np.flatnonzero((counts > 0).all(axis=1) & (phrases.rows[:, 0] >= 0)):
-        starts = exact = None
+        starts = anchors = exact = None
         for place in np.argsort(counts[p], kind="stable")[:(phrases.rows[p] >= 0).sum()]:
             term = phrases.rows[p, place]
             posts = positions[first[term]:last[term]]
             if starts is None:
-                starts, exact = posts - place, np.ones(len(posts), bool)
+                starts, anchors, exact = posts - place, posts, np.ones(len(posts), bool)
                 continue
             want = starts + place
             following = np.searchsorted(posts, want - slop)
             near = posts[np.minimum(following, len(posts) - 1)]
             good = (near >= want - slop) & (near <= want + slop)
             exact &= posts[np.minimum(np.searchsorted(posts, want), len(posts) - 1)] == want
-            starts, exact = starts[good], exact[good]
+            starts, anchors, exact = starts[good], anchors[good], exact[good]
             if not len(starts):
                 break
         if len(starts):
-            yield p, np.maximum(starts, 0), exact
+            yield p, starts, anchors, exact
 
 
 def _per_document(ids: pa.Array, lengths: np.ndarray, bases: np.ndarray, inside: np.ndarray,
@@ -214,6 +216,6 @@ def contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """Documents without those in which benchmark passages weigh a twentieth or
     more.  Rows without an id stay."""
-    bad = find_phrases(docs, items, id_col, **options).where(contaminated())
-    return docs.join(bad.select(F.col("id").alias("_bad_id")).distinct(),
-                     docs[id_col] == F.col("_bad_id"), "left_anti")
+    bad = (find_phrases(docs, items, id_col, **options).where(contaminated())
+           .select(F.col("id").alias("_bad_id")).distinct())
+    return docs.join(bad, docs[id_col] == bad["_bad_id"], "left_anti")

@@ -72,9 +72,9 @@ def secrets_by_path(versions: DataFrame, ledger: DataFrame, text_col: str = "tex
              .where(F.array_contains("scanned", version[F.col("s.kind")]))
              .select("blob", F.struct("s.start", order[F.col("s.kind")].alias("rank"), "s.end", "s.kind", "s.match").alias("s"))
              .distinct().groupBy("blob").agg(F.array_sort(F.collect_list("s")).alias("s")).checkpoint())
-    spans = spans.select(F.col("blob").alias("_blob"), F.transform("s", lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"))).alias("_found"))
+    spans = spans.select("blob", F.transform("s", lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"))).alias("found"))
     names = [c for c in versions.columns if c != "secrets"]
-    rows = versions.select(*names, F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256).alias("_address"))
-    return rows.join(spans, F.col("_address") == F.col("_blob"), "left").select(
-        *names, F.coalesce("_found", F.array().cast(SPANS)).alias("secrets"))
+    rows = versions.select(F.struct(*names).alias("row"), F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256).alias("blob"))
+    return rows.join(spans, "blob", "left").select(
+        "row.*", F.coalesce("found", F.array().cast(SPANS)).alias("secrets"))

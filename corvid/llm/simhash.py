@@ -135,4 +135,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     found = near_duplicates(docs, id_col, text_col, shingle, max_bits)
     extra = found.where("id != component_id").select(F.col("id").alias("_extra_id")).distinct()
-    return docs.join(extra, docs[id_col] == F.col("_extra_id"), "left_anti")
+    return docs.join(extra, docs[id_col] == extra["_extra_id"], "left_anti")

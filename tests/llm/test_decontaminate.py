@@ -69,6 +69,15 @@ def test_near_matches_tolerate_small_shifts(spark, documents):
     assert got == {0: (["7"], [], 13), 1: ([], ["7"], 0), 2: ([], [], 0)}
 
 
+def test_near_matches_at_the_start_belong_to_their_own_text(spark, documents):
+    phrase = [f"t{i}" for i in range(13)]
+    # Told by its rarest word, t1, the phrase would begin before the text.
+    docs = documents(["other words", " ".join(["t1", "t0", *phrase[2:], "t0"]), "more words"]).coalesce(1)
+    items = spark.createDataFrame([(7, " ".join(phrase))], "item_id long, text string")
+    got = {r["id"]: r["near_items"] for r in find_phrases(docs, items).collect()}
+    assert got == {0: [], 1: ["7"], 2: []}
+
+
 def test_dropping_keeps_columns_null_ids_and_clean_documents(spark, documents, prose):
     item = prose(1, 30)
     items = spark.createDataFrame([(1, item)], "item_id long, text string")

@@ -45,7 +45,7 @@ def test_ledger_scans_only_what_is_new(documents):
     first = documents([(1, f"é {key}"), (2, f"é {key}"), (3, "api_key: 'abcdefgh1'; token=short"), (4, None)])
     ledger = secrets.scan_unseen(first).cache()
     assert ledger.count() == 3
-    later = first.unionByName(documents([(5, "a" * 40), (6, f"é {key}")])).withColumn("blob", F.lit(0))
+    later = first.unionByName(documents([(5, "a" * 40), (6, f"é {key}")])).withColumns({"blob": F.lit(0), "found": F.lit(1)})
     new = secrets.scan_unseen(later, ledger)
     assert new.count() == 1
     changed = tuple(secrets.Rule("hex", "[0-9a-f]{39,}+") if r.kind == "hex" else r for r in secrets.RULES)
