@@ -91,6 +91,19 @@ def dataset_edges(members: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _endless(links: DataFrame) -> DataFrame:
+    """The ``node`` values from which ``links(parent_id, child_id)`` can be followed
+    without end: nodes on cycles and those that lead to one."""
+    count = links.count()
+    while count:
+        parents = links.select(F.col("parent_id").alias("child_id")).distinct()
+        links = links.join(parents, "child_id", "left_semi").checkpoint()
+        before, count = count, links.count()
+        if count == before:
+            break
+    return links.select(F.col("parent_id").alias("node")).distinct()
+
+
 def flatten_splits(datasets: DataFrame, members: DataFrame,
                    roots: DataFrame | None = None) -> DataFrame:
     """(root_id, leaf_id, leaf_role): Split datasets replaced by their children, recursively.
@@ -98,32 +111,36 @@ def flatten_splits(datasets: DataFrame, members: DataFrame,
     Any role other than split is a leaf.  A dataset already on the path is
     not expanded again (so cycles end).  Each level is one join against the
     link table; levels are checkpointed so the plan does not grow with depth.
+    Only nodes that lead into a cycle are remembered as a path, so without
+    cycles a dataset is expanded once per root, however many parents share it.
     """
     spark = datasets.sparkSession
     checkpoint_root(spark)
-    roles = dataset_role(datasets).select(F.col("dataset_id").alias("node"), "role")
-    edges = dataset_edges(members)
+    roles = dataset_role(datasets).select(F.col("dataset_id").alias("node"), "role").distinct()
+    splits = roles.where("role = 'split'").select(F.col("node").alias("parent_id"))
+    edges = dataset_edges(members).join(splits, "parent_id", "left_semi").checkpoint()
+    endless = _endless(edges.join(splits.select(F.col("parent_id").alias("child_id")), "child_id", "left_semi"))
+    edges = (edges.join(endless.select(F.col("node").alias("parent_id"), F.lit(True).alias("endless")), "parent_id", "left")
+             .checkpoint())
     if roots is None:
         roots = datasets.select("dataset_id")
+    state = ["root_id", "node", "path"]
     frontier = (roots.select(F.col("dataset_id").alias("root_id"), F.col("dataset_id").alias("node"))
-                .distinct().withColumn("path", F.array("node")))
-    leaves = None
+                .distinct().withColumn("path", F.array().cast("array<bigint>")))
+    visited = frontier = frontier.checkpoint()
     while True:
-        tagged = (frontier.join(roles, "node", "left")
-                  .withColumn("role", F.coalesce("role", F.lit("unknown"))))
-        # A split node already on the path (beyond itself) stays a leaf.
-        revisit = F.size(F.filter("path", lambda x: x == F.col("node"))) > 1
-        expand = (F.col("role") == "split") & ~revisit
-        done = tagged.where(~expand).select("root_id", F.col("node").alias("leaf_id"),
-                                            F.col("role").alias("leaf_role"))
-        leaves = done if leaves is None else leaves.unionByName(done)
-        nxt = (tagged.where(expand).join(edges, F.col("node") == F.col("parent_id"))
-               .select("root_id", F.col("child_id").alias("node"),
-                       F.concat("path", F.array("child_id")).alias("path")))
-        frontier = nxt.checkpoint()
-        leaves = leaves.checkpoint()
+        path = F.when(F.col("endless"), F.concat("path", F.array("node"))).otherwise(F.col("path"))
+        frontier = (frontier.where(~F.array_contains("path", F.col("node")))
+                    .join(edges, F.col("node") == F.col("parent_id"))
+                    .select("root_id", F.col("child_id").alias("node"), path.alias("path"))
+                    .distinct().join(visited, state, "left_anti").checkpoint())
         if frontier.isEmpty():
-            return leaves.distinct()
+            break
+        visited = visited.unionByName(frontier).checkpoint()
+    # A split met again on its own path stays a leaf.
+    return (visited.join(roles, "node", "left").withColumn("role", F.coalesce("role", F.lit("unknown")))
+            .where((F.col("role") != "split") | F.array_contains("path", F.col("node")))
+            .select("root_id", F.col("node").alias("leaf_id"), F.col("role").alias("leaf_role")).distinct())
 
 
 def class_subset(current: DataFrame, labels: DataFrame, classes: list[str]) -> DataFrame:

@@ -76,6 +76,28 @@ def test_flatten_nested_splits(spark):
     assert (6, 6, "split") in leaves
 
 
+def slow_leaves(roles, children, root):
+    leaves, paths = set(), [[root]]
+    while paths:
+        path = paths.pop()
+        if roles[path[-1]] != "split" or path[-1] in path[:-1]:
+            leaves.add((root, path[-1], roles[path[-1]]))
+        else:
+            paths += [[*path, child] for child in children[path[-1]]]
+    return leaves
+
+
+def test_flatten_splits_with_shared_children_and_cycles(spark):
+    # 1 to 24 hang in layers of two that share all children (2 ** 12 paths); 31 to 35 hold cycles.
+    children = {n: [n + 2 - (n + 1) % 2, n + 3 - (n + 1) % 2] for n in range(1, 23)} | {23: [50], 24: [50, 51]}
+    children |= {31: [32, 33], 32: [33, 50], 33: [34], 34: [32, 35], 35: [35, 51], 36: []}
+    roles = {n: "split" for n in children} | {50: "training", 51: "testing"}
+    datasets = spark.createDataFrame([(n, "d", [r], 1) for n, r in roles.items()], DATASETS)
+    members = spark.createDataFrame([(n, "Dataset", c, 1, None) for n in children for c in children[n]], MEMBERS)
+    got = sorted(map(tuple, ds.flatten_splits(datasets, members).collect()))
+    assert got == sorted(set().union(*(slow_leaves(roles, children, n) for n in roles)))
+
+
 def test_members_as_of_intervals(spark):
     members = spark.createDataFrame([
         (1, "Image", 10, 1, None), (1, "Image", 11, 1, 2), (1, "Image", 12, 2, None), (1, "Image", 12, 2, None)],
