@@ -2,9 +2,9 @@
 
 Disguised spellings (digits and signs for letters, letters set apart, letters
 repeated) are read back as the output of a noisy channel: every written
-character may stand for several letters or for none, and the Viterbi path
-through these choices is the likeliest plain spelling under a model of the
-corpus' own letter pairs.  The restored words are scored with the plain ones by
+character may stand for several letters, for none or for a gap between words,
+and the Viterbi path through these choices is the likeliest plain spelling
+under a model of the corpus' own letter sequences.  The restored words are scored with the plain ones by
 a logistic model of words and word beginnings.
 """
 
@@ -43,54 +43,80 @@ def _classes() -> np.ndarray:
 
 def letter_pairs(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Log10 probability of each letter class after another, over all texts."""
+    return letter_runs(docs, text_col, 2)
+
+
+def letter_runs(docs: DataFrame, text_col: str = "text", size: int = 4) -> np.ndarray:
+    """Log10 probability of each letter class after the ``size - 1`` before it,
+    over all texts.  Rare runs lean on the shorter ones they end with."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total = _classes(), np.zeros(CLASSES * CLASSES, np.int64)
+        table, total = _classes(), np.zeros(CLASSES ** size, np.int64)
         for batch in pieces(batches, "text"):
             data, offsets = text_bytes(batch.column(0))
-            codes = table[data]
-            total += np.bincount(codes[:-1] * CLASSES + codes[1:], minlength=len(total))
-            joints = np.unique(offsets[(offsets > 0) & (offsets < len(data))])  # not pairs of one text
-            total -= np.bincount(codes[joints - 1] * CLASSES + codes[joints], minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["pair", "n"])
-
-    rows = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, "pair long, n long")
-    counts = np.ones(CLASSES * CLASSES)
-    for pair, n in rows.groupBy("pair").agg(F.sum("n")).collect():  # 784 rows
-        counts[pair] += n
-    counts = counts.reshape(CLASSES, CLASSES)
-    return np.log10(counts / counts.sum(axis=1, keepdims=True))
+            n = len(data) - size + 1
+            if n < 1:
+                continue
+            codes, letters = np.zeros(n, np.int64), table[data]
+            for i in range(size):
+                codes = codes * CLASSES + letters[i:i + n]
+            total += np.bincount(codes, minlength=len(total))
+            across = np.unique(offsets[1:-1, None] - np.arange(1, size))  # not runs of one text
+            across = across[(across >= 0) & (across < n)]
+            total -= np.bincount(codes[across], minlength=len(total))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["run", "n"])
+
+    rows = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, "run long, n long")
+    found = rows.groupBy("run").agg(F.sum("n").alias("n")).toArrow()  # 28 ** size rows at most
+    counts = np.zeros(CLASSES ** size)
+    counts[found["run"].to_numpy()] = found["n"].to_numpy()
+    counts, shares = counts.reshape((CLASSES,) * size), np.full(CLASSES, 1 / CLASSES)
+    for length in range(2, size + 1):
+        seen = counts.sum(axis=tuple(range(size - length)))
+        shares = (seen + CLASSES * shares) / (seen.sum(axis=-1, keepdims=True) + CLASSES)
+    return np.log10(shares)
 
 
 class Restorer:
     """Likeliest plain spelling of disguised strings."""
 
-    def __init__(self, pairs: np.ndarray):
-        self.pairs, self.known = pairs.tolist(), {}
+    def __init__(self, runs: np.ndarray):
+        self.runs, self.contexts, self.known = runs.ravel().tolist(), CLASSES ** (runs.ndim - 1), {}
 
     @staticmethod
-    def choices(sign: str, times: int) -> list[tuple[str, float]]:
+    def choices(sign: str, times: int, gaps: bool = False) -> list[tuple[str, float]]:
         """What a run of one sign may stand for, with log10 costs."""
         if "a" <= sign <= "z":
             return [(sign, 0.0)] if times == 1 else [(sign, -1.0 if times == 2 else 0.0), (sign * 2, 0.0)]
         if sign in SEPARATORS:
-            return [("", 0.0)]
+            return [("", 0.0 if times == 1 else -1.0), (" ", 0.0)] if gaps else [("", 0.0)]
         letters = LOOKALIKES.get(sign, "")
-        return [(x * n, 0.0) for x in letters for n in range(1, min(times, 2) + 1)] or [(sign, 0.0)]
-
-    def restore(self, written: str) -> str:
-        """Time grows with the length only; short strings are remembered."""
-        if written not in self.known:
+        plain = [(x * n, 0.0) for x in letters for n in range(1, min(times, 2) + 1)] or [(sign, 0.0)]
+        return plain + [(" ", 0.0)] if gaps and letters and not sign.isdigit() else plain
+
+    def readings(self, written: str) -> str:
+        """The likeliest spelling as one word and, if signs stand in between, as
+        several words: 'a b i r d' is read as 'abird' and as 'a bird'."""
+        found = {self.restore(written): None}
+        if not written.isalnum():
+            found[self.restore(written, gaps=True)] = None
+        return " ".join(found)
+
+    def restore(self, written: str, gaps: bool = False) -> str:
+        """Signs between letters are dropped; with ``gaps`` they may also part words.
+        Time grows with the length only; short strings are remembered."""
+        if (written, gaps) not in self.known:
             parts: list[str] = []
-            best = {0: (0.0, None)}  # last letter class -> score, letters as a linked list
+            best = {0: (0.0, None)}  # last letter classes as one number -> score, letters as a linked list
             for run in re.finditer(r"(.)\1*", written, re.S):
                 reached: dict = {}
-                for text, cost in self.choices(run[1], len(run[0])):
+                for text, cost in self.choices(run[1], len(run[0]), gaps):
                     for last, (score, path) in best.items():
                         score, at = score + cost, last
                         for letter in text:
-                            now = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                            score, at = score + self.pairs[at][now], now
+                            now = at * CLASSES + (ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter > "\x7f" else 0)
+                            score, at = score + self.runs[now], now % self.contexts
                         if at not in reached or score > reached[at][0]:
                             reached[at] = (score, (path, text))
                 if len(reached) == 1:  # every choice before is settled
@@ -98,14 +124,14 @@ class Restorer:
                     parts += self._letters(path)
                     reached = {at: (score, None)}
                 best = reached
-            _, path = max(best.items(), key=lambda x: x[1][0] + self.pairs[x[0]][0])[1]
+            _, path = max(best.items(), key=lambda x: x[1][0] + self.runs[x[0] * CLASSES])[1]
             plain = "".join(parts + self._letters(path))
             if len(written) > 200:
                 return plain
             if len(self.known) > 100_000:
                 self.known.clear()
-            self.known[written] = plain
-        return self.known[written]
+            self.known[written, gaps] = plain
+        return self.known[written, gaps]
 
     @staticmethod
     def _letters(path: tuple | None) -> list[str]:
@@ -119,8 +145,8 @@ class Restorer:
 class ToxicFeatures:
     """Hashed words and word beginnings of texts, restored spellings included."""
 
-    def __init__(self, pairs: np.ndarray, buckets: int):
-        self.hasher, self.restorer, self.buckets = WordHasher(NOT_ALPHANUMERIC, fold_case=True), Restorer(pairs), buckets
+    def __init__(self, runs: np.ndarray, buckets: int):
+        self.hasher, self.restorer, self.buckets = WordHasher(NOT_ALPHANUMERIC, fold_case=True), Restorer(runs), buckets
         self.fold = np.arange(256, dtype=np.uint8)
         self.fold[65:91] += 32
         kinds = np.zeros((4, 256), bool)
@@ -152,7 +178,7 @@ class ToxicFeatures:
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of texts and their features; a feature may repeat."""
         words = self.hasher.split(texts)
-        found = [(t, self.restorer.restore(s)) for t, s in self.disguised(words.data, words.offsets)]
+        found = [(t, self.restorer.readings(s)) for t, s in self.disguised(words.data, words.offsets)]
         owner, features = [words.texts], [self._hashed(words)]
         if found:
             more = self.hasher.split(pa.array([s for _, s in found]))
@@ -169,7 +195,7 @@ class ToxicFeatures:
         return (np.stack(rows) >> np.uint64(20)).astype(np.int64) % self.buckets
 
 
-def train(docs: DataFrame, labels: DataFrame, pairs: np.ndarray, id_col: str, text_col: str, label_col: str,
+def train(docs: DataFrame, labels: DataFrame, runs: np.ndarray, id_col: str, text_col: str, label_col: str,
           buckets: int, max_per_class: int, max_features: int) -> tuple[np.ndarray, np.ndarray, float]:
     """Features, their weights and the intercept of the logistic model.
 
@@ -186,7 +212,7 @@ def train(docs: DataFrame, labels: DataFrame, pairs: np.ndarray, id_col: str, te
         known.where("toxic = 0").orderBy(F.xxhash64("_id")).limit(max_per_class)))  # bounded by the limits
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = ToxicFeatures(pairs, buckets)
+        made = ToxicFeatures(runs, buckets)
         for batch in pieces(batches, "text"):
             texts, features = made.of(batch.column(1))
             texts, features = np.divmod(np.unique(texts * buckets + features), buckets)
@@ -245,12 +271,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, trains: Column, id_col: str = "
     which ``trains`` holds teach the model.  Null and empty texts get the score
     of a text without any telling word.  A column named ``toxicity`` is replaced.
     """
-    pairs = letter_pairs(docs, text_col)
-    names, weights, bias = train(docs, labels.where(trains), pairs, id_col, text_col, label_col, buckets,
+    runs = letter_runs(docs, text_col)
+    names, weights, bias = train(docs, labels.where(trains), runs, id_col, text_col, label_col, buckets,
                                  max_per_class, max_features)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, table = ToxicFeatures(pairs, buckets), np.zeros(buckets)
+        made, table = ToxicFeatures(runs, buckets), np.zeros(buckets)
         table[names] = weights
         for batch in pieces(batches, added):
             texts, features = made.of(batch.column(batch.num_columns - 1))

@@ -54,3 +54,24 @@ def test_held_out_accuracy_and_disguises(spark, documents, corpus):
     assert score[902] > 0.5 and score[903] > 0.5
     assert toxicity(docs.limit(0), labels, F.lit(True)).count() == 0
     assert all(r["toxicity"] < 0.5 for r in toxicity(docs, labels.limit(0), F.lit(True)).collect())
+
+
+@pytest.fixture(scope="module")
+def scores_of(spark, documents):
+    """Scores of texts under a model that learned from short made-up sentences with one insult."""
+    rng, words = random.Random(2), "a i what you are is the man red bird sat on tree and sang to us in may".split()
+    taught = [(i, " ".join(rng.choices(words, k=12) + ["such", "a", "moron"] * (i % 4 == 0))) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in taught], "doc_id long, toxic int")
+
+    def score(texts):
+        docs = documents(taught + [(1000 + i, t) for i, t in enumerate(texts)])
+        found = {r["doc_id"]: r["toxicity"] for r in toxicity(docs, labels, F.lit(True)).collect()}
+        return {t: found[1000 + i] for i, t in enumerate(texts)}
+
+    return score
+
+
+def test_letters_set_apart_do_not_merge_with_one_letter_words(scores_of):
+    toxic = ["what a m o r o n", "a m o r o n", "you are a m o r o n"]
+    got = scores_of([*toxic, "what a b i r d", "a b i r d"])
+    assert {t for t, s in got.items() if s > 0.5} == set(toxic), got
