@@ -28,7 +28,9 @@ from corvid.session import checkpoint_root
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "#": "h"}
 SEPARATORS = " .-_*"
-_SPACED = re.compile(r"(?<![^\s])[a-z](?:[ ._*-][a-z]){2,}(?![^\s])")
+# Three or more single letters, digits or signs set apart.
+_SPACED = re.compile(r"(?<![^\W_])[a-z0-9@$!|+(#](?:[ ._*-]{1,3}[a-z0-9@$!|+(#]){2,}(?![^\W_])")
+_AROUND = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + " "
 
 # Letter classes of the character model: 0 between words, 1 to 26 letters, 27 any other letter.
 CLASSES = 28
@@ -96,11 +98,13 @@ class Restorer:
         return plain + [(" ", 0.0)] if gaps and letters and not sign.isdigit() else plain
 
     def readings(self, written: str) -> str:
-        """The likeliest spelling as one word and, if signs stand in between, as
-        several words: 'a b i r d' is read as 'abird' and as 'a bird'."""
-        found = {self.restore(written): None}
-        if not written.isalnum():
-            found[self.restore(written, gaps=True)] = None
+        """The likeliest spelling as one word, with and without the signs around
+        it, and, if signs stand in between, as several words: 'a b i r d' is read
+        as 'abird' and as 'a bird'."""
+        bare = written.strip(_AROUND)
+        found = {self.restore(written): None, self.restore(bare): None}
+        if not bare.isalnum():
+            found[self.restore(bare, gaps=True)] = None
         return " ".join(found)
 
     def restore(self, written: str, gaps: bool = False) -> str:
@@ -150,30 +154,37 @@ class ToxicFeatures:
         self.fold = np.arange(256, dtype=np.uint8)
         self.fold[65:91] += 32
         kinds = np.zeros((4, 256), bool)
-        for row, signs in zip(kinds, ("abcdefghijklmnopqrstuvwxyz", "".join(LOOKALIKES), "0123456789", SEPARATORS)):
+        for row, signs in zip(kinds, ("abcdefghijklmnopqrstuvwxyz", "".join(LOOKALIKES), "0123456789", SEPARATORS.strip())):
             row[[ord(c) for c in signs]] = True
-        self.letter, self.lookalike, self.digit, self.separator = kinds
+        self.letter, self.lookalike, self.digit, self.cut = kinds
 
     def disguised(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, str]]:
         """``(text, string)`` for everything that may not be spelled plainly."""
         data = self.fold[data]
         if len(data) < 3:
             return
-        letter, gap = self.letter[data], self.separator[data]
+        letter, sign = self.letter[data], self.letter[data] | self.lookalike[data]
         odd = np.zeros(len(data), bool)
         odd[:-1] = (self.lookalike[data[:-1]] & letter[1:]) | (letter[:-1] & self.digit[data[1:]])
         odd[:-2] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[:-2] == data[2:])
+        odd[:-2] |= sign[:-2] & self.cut[data[1:-1]] & sign[2:] & (letter[:-2] | letter[2:])
         blanks = np.union1d(np.flatnonzero((data == 32) | ((data >= 9) & (data <= 13))), offsets)
         at = np.flatnonzero(odd)
         after = np.searchsorted(blanks, at, "right")
         spans = np.unique(np.stack([blanks[after - 1], blanks[np.minimum(after, len(blanks) - 1)]]), axis=1)
         for a, b in spans.T.tolist():
             yield int(np.searchsorted(offsets, a, "right")) - 1, data[a:b].tobytes().decode(errors="replace").strip()
-        spaced = gap[:-4] & letter[1:-3] & gap[2:-2] & letter[3:-1] & gap[4:] if len(data) > 4 else odd[:0]
-        for text in np.unique(np.searchsorted(offsets, np.flatnonzero(spaced), "right") - 1).tolist():
+        word = letter | self.digit[data] | (data >= 128)
+        before, after = np.append(False, word[:-1]), np.append(word[1:], False)
+        inner = offsets[(offsets > 0) & (offsets < len(data))]
+        before[inner] = after[inner - 1] = False
+        single = np.flatnonzero(sign & ~before & ~after)
+        near = single[:-2][single[2:] - single[:-2] <= 8]  # as far apart as the pattern allows
+        for text in np.unique(np.searchsorted(offsets, near, "right") - 1).tolist():
             whole = data[offsets[text]:offsets[text + 1]].tobytes().decode(errors="replace")
             for found in _SPACED.finditer(whole):
-                yield text, found[0]
+                if re.search("[a-z]", found[0]):
+                    yield text, found[0]
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of texts and their features; a feature may repeat."""

@@ -75,3 +75,11 @@ def test_letters_set_apart_do_not_merge_with_one_letter_words(scores_of):
     toxic = ["what a m o r o n", "a m o r o n", "you are a m o r o n"]
     got = scores_of([*toxic, "what a b i r d", "a b i r d"])
     assert {t for t, s in got.items() if s > 0.5} == set(toxic), got
+
+
+def test_every_disguise_reaches_the_score(scores_of):
+    toxic = ["m 0 r 0 n", "m.0.r.0.n", "m-o-r-o-n.", "(m o r o n)", "m o r o n!", "mo-ron", "m.oron,", "m..o..r..o..n", "m0r0n!",
+             "\"m_o_r_o_n\"", "mooooron"]
+    clean = ["b 1 r d", "b-i-r-d.", "red-bird", "1 2 3 4", "1.2.3", "man.the bird"]
+    got = scores_of([f"the man is {t}" for t in toxic + clean] + toxic)
+    assert {t for t, s in got.items() if s > 0.5} == {*toxic, *(f"the man is {t}" for t in toxic)}, got
