@@ -2,13 +2,15 @@
 
 Mail addresses, IP addresses, payment cards and international phone numbers are
 certain once their form and check digits hold.  Bank account numbers, national
-phone numbers, social security numbers and short card numbers are reported only
+phone numbers, social security numbers, short card numbers and card numbers with
+more digits behind them are reported only
 if their score, raised by a valid checksum and by words that name such data just
 before them, reaches the threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +37,30 @@ def mod97_valid(match: Column) -> Column:
     return rest % 97 == 1
 
 
+def card_of(*lengths: int) -> Callable[[Column], Column]:
+    """The first of these numbers of digits that ends a group and has a valid check
+    digit; what follows, such as an expiry date, is no part of the card."""
+
+    def part(match: Column) -> Column:
+        starts = [F.regexp_extract(match, rf"^[0-9](?:[ -]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in lengths]
+        return F.coalesce(*[F.when((s != "") & luhn_valid(s), s) for s in starts], match)
+
+    return part
+
+
+# Characters of a bank account number by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_LENGTHS.items())
+
 # Possessive repeats and look-behinds keep every search linear in the text: a
 # match can only begin where a run of its characters does, or where the last ended.
+# Repeats that may step back are short.
 CERTAIN = (
     Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", hint="@"),
     Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+",
@@ -56,13 +80,15 @@ class Hint:
 
 
 POSSIBLE = (
-    Rule("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", mod97_valid),
-    Rule("short_card", r"(?<![0-9-])[0-9](?:[ -]?[0-9]){12,14}+(?![ -]?[0-9])", luhn_valid),
+    Rule("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", mod97_valid),
+    Rule("card", r"(?<![0-9-])[0-9](?:[ -]?[0-9]){15,18}(?![0-9])", luhn_valid, part=card_of(19, 18, 17, 16)),
+    Rule("short_card", r"(?<![0-9-])[0-9](?:[ -]?[0-9]){12,14}(?![0-9])", luhn_valid, part=card_of(15, 14, 13)),
     Rule("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
     Rule("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"),
 )
 HINTS = {
     "iban": Hint(0.8, "iban|account|konto|cuenta|compte"),
+    "card": Hint(0.3, "card|visa|amex|credit|karte|tarjeta|carte"),
     "short_card": Hint(0.3, "card|visa|amex|credit|karte|tarjeta|carte"),
     "local_phone": Hint(0.3, "phone|tel|call|mobile|cell|fax"),
     "ssn": Hint(0.4, "ssn|social security"),

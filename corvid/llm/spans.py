@@ -20,12 +20,14 @@ SPANS = "array<struct<kind:string,start:int,end:int,match:string>>"
 class Rule:
     """One kind of match.  ``keep`` judges a match after it is found; a match
     that fails is dropped and its characters are not searched again.  ``hint``
-    is a string that every match contains; texts without it are not searched."""
+    is a string that every match contains; texts without it are not searched.
+    ``part`` cuts a match to the characters at its start that count."""
 
     kind: str
     pattern: str
     keep: Callable[[Column], Column] = lambda match: F.lit(True)
     hint: str = ""
+    part: Callable[[Column], Column] = lambda match: match
 
 
 def matches(text: Column, rule: Rule) -> Column:
@@ -38,14 +40,14 @@ def spans(text: Column, found: Column, rule: Rule) -> Column:
     """The kept ones of ``found`` (from ``matches``) as an array of spans."""
     gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
     step = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, match: F.struct(
-        gap.alias("gap"), match.alias("match")))
+        gap.alias("gap"), F.length(match).alias("size"), rule.part(match).alias("match")))
 
     def add(done: Column, x: Column) -> Column:
         start = done["at"] + x["gap"]
         end = start + F.length(x["match"])
         span = F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end"),
                         x["match"].alias("match"))
-        return F.struct(end.alias("at"), F.when(rule.keep(x["match"]), F.concat(done["spans"], F.array(span)))
+        return F.struct((start + x["size"]).alias("at"), F.when(rule.keep(x["match"]), F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))

@@ -40,6 +40,21 @@ def test_personal_data_and_masks(documents):
     assert pii.personal_data(docs.limit(0)).count() == 0
 
 
+def test_accounts_and_cards_end_where_their_length_says(documents):
+    iban = "DE89 3704 0044 0532 0130 00"
+    texts = {f"{iban} Please pay": iban, f"{iban} 12.05.2024": iban, f"{iban} 7 {iban}": iban,
+             "NO9386011117947 A": "NO9386011117947", "GB82 WEST 1234 5698 7654 32 BY 5 May": "GB82 WEST 1234 5698 7654 32",
+             "amex 378282246310005 1/27": "378282246310005", "card 30569309025904 12/27": "30569309025904",
+             "visa 4222222222222 12/27": "4222222222222", "card 4111 1111 1111 1111 12/27": "4111 1111 1111 1111"}
+    rows = pii.personal_data(documents(list(texts))).collect()
+    for r in rows:
+        found = r["certain"] + r["possible"]
+        assert texts[r["text"]] in [s["match"] for s in found], r
+        assert all(r["text"][s["start"]:s["end"]] == s["match"] for s in found)
+    masked = {r["text"] for r in pii.mask_personal_data(documents(list(texts)[:3])).collect()}
+    assert masked == {"<iban> Please pay", "<iban> 12.05.2024", "<iban> 7 <iban>"}
+
+
 def test_ledger_scans_only_what_is_new(documents):
     key = "AKIA" + "Z" * 16
     first = documents([(1, f"é {key}"), (2, f"é {key}"), (3, "api_key: 'abcdefgh1'; token=short"), (4, None)])
