@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import (decontaminate, lm, packing, pii, quality, repeats, secrets, simhash, spans,
+from corvid.llm import (align, decontaminate, language, lm, packing, periods, pii, quality, repeats, secrets, simhash, spans,
                         toxicity, urls)
 from corvid.session import checkpoint_root
 
@@ -118,3 +118,35 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document stand in an earlier one, and a digest of the rest."""
     return repeats.remove_repeats(_table(spark, root, "documents")).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language; a fifth is held out from training."""
+    documents = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language.learn_languages(documents.where(~_held_out(5)), "lang")
+    return language.identify_languages(documents.select("doc_id", _held_out(5).alias("held_out"), "text"), model).drop("text")
+
+
+def repeated_stretches(documents: DataFrame) -> DataFrame:
+    """How many stretches of each document repeat themselves, the one that does so most
+    often, and digests of all of them and of the text with each told once."""
+    found = periods.periodic_runs(documents)
+    # Quotients of numbers below 2**26 are equal as doubles only if they are equal.
+    most = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("times"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    found = found.withColumn("most", F.when(F.size("runs") > 0, most))
+    return found.select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.concat(lines, F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, and how usual their links are."""
+    checkpoint_root(spark)
+    aligned = align.align_tokens(_table(spark, root, "documents")).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"), "links").checkpoint()
+    return align.rate_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

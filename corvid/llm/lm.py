@@ -128,7 +128,7 @@ def class_counts(docs: DataFrame, text_col: str, classes: Classes) -> np.ndarray
     cells = total ** 3 // blocks
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen = WordHasher(), np.zeros(total ** 3, np.int64)
+        hasher, seen = WordHasher(fold_case=True), np.zeros(total ** 3, np.int64)
         for batch in pieces(batches, "text"):
             words = hasher.split(batch.column(0))
             tokens = with_ends(classes.of(words), words.bounds, 0)
@@ -160,7 +160,8 @@ def score_texts(docs: DataFrame, trains: str, id_col: str = "doc_id", text_col:
     are the words and one end per text.  ``base_score`` is the log10 probability
     by smoothed word frequency alone, ``score`` that of the neural model.
     ``n_known`` tokens occur in training texts, which hold ``train_tokens``.
-    Null texts are empty, null in ``trains`` is false; every row gives one row.
+    A to Z count as lower case.  Null texts are empty, null in ``trains`` is false;
+    every row gives one row.
     """
     checkpoint_root(docs.sparkSession)
     rows, count = shard_texts(docs.withColumn("_trains", F.coalesce(F.col(trains), F.lit(False))),
@@ -172,7 +173,7 @@ def score_texts(docs: DataFrame, trains: str, id_col: str = "doc_id", text_col:
         hashes, weight, ending = [np.array([END])], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
         learns = table["_trains"].to_numpy()
         weight[0][0] = learns.sum()
-        for row, words in word_batches(WordHasher(), table):
+        for row, words in word_batches(WordHasher(fold_case=True), table):
             order, begins = grouped(words.hashes)
             if len(begins):
                 hashes.append(words.hashes[order[begins]])
@@ -231,7 +232,7 @@ def score_texts(docs: DataFrame, trains: str, id_col: str = "doc_id", text_col:
         table10 = model.log10_table().ravel()
         base = np.log10((counts + 0.1) / (train_tokens + 0.1 * (distinct_tokens + 1)))
         out = [[] for _ in range(4)]
-        for _, words in word_batches(WordHasher(), table):
+        for _, words in word_batches(WordHasher(fold_case=True), table):
             n = len(words.bounds) - 1
             at = np.searchsorted(hashes, with_ends(words.hashes, words.bounds, END))
             tokens = with_ends(known.of(words), words.bounds, 0)

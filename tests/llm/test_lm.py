@@ -19,14 +19,14 @@ def texts():
     for i in range(300):
         mark = rng.choice("ab")
         out.append((i, " ".join(f"{mark}{min(rng.randrange(60), rng.randrange(60))}{mark}" for _ in range(rng.randrange(1, 80)))))
-    return out + [(400, None), (401, ""), (402, "never seen"), (402, "never seen"), (None, "a1a\n a2a"), (403, "a1a " * 5000)]
+    return out + [(400, None), (401, ""), (402, "never seen"), (402, "never seen"), (None, "a1a\n a2a"), (403, "a1a " * 5000), (404, "A1a a1A É b2B")]
 
 
 def test_counts_and_base_scores_match_brute_force(documents, texts):
     docs = documents(texts).selectExpr("*", "doc_id % 4 != 0 as learns", "1 as shard", "2 as id")
     got = sorted(((str(r["id"]), r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 6))
                   for r in score_texts(docs, "learns", classes=32, frequent_words=20, shard_bytes=4000).collect()))
-    tokens = {k: [*(t or "").split(), None] for k, t in enumerate(t for _, t in texts)}
+    tokens = {k: [*(t or "").replace("A", "a").replace("B", "b").split(), None] for k, t in enumerate(t for _, t in texts)}
     c = Counter(w for k, (i, _) in enumerate(texts) if i is not None and i % 4 for w in tokens[k])
     n, v = sum(c.values()), len(c)
     want = sorted((str(i), len(tokens[k]), sum(c[w] > 0 for w in tokens[k]), n, round(sum(
