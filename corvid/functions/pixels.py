@@ -79,3 +79,17 @@ def map_normalize(source: str, name: str):
             mat = binary_matrix(b.column(source), IMAGE_BYTES)
             yield replace_column(b, source, name, float_list_array(normalized(mat)))
     return run
+
+
+def map_histogram(group: str, source: str):
+    """Per batch: how often each byte value occurs in each group and channel."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            mat, groups = binary_matrix(b.column(source), IMAGE_BYTES), b.column(group).to_numpy(zero_copy_only=False)
+            for name in set(groups):
+                planes = mat[groups == name].reshape(-1, CHANNELS, HEIGHT * WIDTH)
+                n = np.stack([np.bincount(planes[:, c].ravel(), minlength=256) for c in range(CHANNELS)])
+                channel, value = np.nonzero(n)
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(value)), pa.array(channel), pa.array(value), pa.array(
+                    n[channel, value])], names=[group, "channel", "value", "n"])
+    return run
