@@ -156,6 +156,25 @@ def hierarchy_frame(cat: Catalog) -> DataFrame:
     return out
 
 
+def hierarchy_tables(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tables ``datasets`` and ``members`` of :func:`hierarchy_frame`, all at version 1.
+    Datasets without members have a row too."""
+    ds_id = F.xxhash64(F.col("dataset"))
+    leaf = F.when(F.col("child").endswith("training"), F.array(*map(F.lit, LEAF_TYPES["training"]))).otherwise(
+        F.array(*map(F.lit, LEAF_TYPES["testing"])))
+    complete = memberships.sparkSession.createDataFrame([("complete", ["Complete", "Labeled"])], "dataset string, types array<string>")
+    named = memberships.select("dataset", "types").unionByName(complete).unionByName(
+        memberships.where("child is not null").select(F.col("child").alias("dataset"), leaf.alias("types")))
+    datasets = named.groupBy("dataset").agg(F.first("types").alias("types")).select(
+        ds_id.alias("dataset_id"), F.col("dataset").alias("name"), "types",
+        F.lit("1.0.0").alias("version"), F.lit(1).cast("long").alias("version_seq"))
+    members = memberships.select(
+        ds_id.alias("dataset_id"), "element_table",
+        F.coalesce(F.col("element_id"), F.xxhash64(F.col("child"))).alias("element_id"),
+        F.lit(1).cast("long").alias("added_in"), F.lit(None).cast("long").alias("removed_in"))
+    return datasets, members
+
+
 def build_hierarchy(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole curation job: 13 datasets, 8 parent-child links and all memberships.
 
@@ -168,20 +187,8 @@ def build_hierarchy(spark: SparkSession, root: str, out: str | None = None) -> D
     target = out or job_dir(spark, "build_hierarchy")
     frame.write.mode("overwrite").parquet(f"{target}/memberships")
     written = spark.read.schema(HIERARCHY_SCHEMA).parquet(f"{target}/memberships")
-    ds_id = F.xxhash64(F.col("dataset"))
-    # A child without members has no rows of its own, but is a dataset all the same.
-    leaf = F.when(F.col("child").endswith("training"), F.array(*map(F.lit, LEAF_TYPES["training"]))).otherwise(
-        F.array(*map(F.lit, LEAF_TYPES["testing"])))
-    named = written.select("dataset", "types").unionByName(
-        written.where("child is not null").select(F.col("child").alias("dataset"), leaf.alias("types")))
-    datasets = named.groupBy("dataset").agg(F.first("types").alias("types")).select(
-        ds_id.alias("dataset_id"), F.col("dataset").alias("name"), "types",
-        F.lit("1.0.0").alias("version"), F.lit(1).cast("long").alias("version_seq"))
+    datasets, members = hierarchy_tables(written)
     datasets.write.mode("overwrite").parquet(f"{target}/datasets")
-    members = written.select(
-        ds_id.alias("dataset_id"), "element_table",
-        F.coalesce(F.col("element_id"), F.xxhash64(F.col("child"))).alias("element_id"),
-        F.lit(1).cast("long").alias("added_in"), F.lit(None).cast("long").alias("removed_in"))
     members.write.mode("overwrite").parquet(f"{target}/members")
     return written
 
