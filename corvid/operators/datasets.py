@@ -304,3 +304,27 @@ def class_balance(datasets: DataFrame, members: DataFrame, truth: DataFrame) ->
             .select("dataset_id", "name", "version_seq", "class", "n_current", "n_previous",
                     (F.col("n_current") - F.col("n_previous")).alias("change"), "quota",
                     (F.col("n_current") - F.col("quota")).alias("gap")))
+
+
+def leakage_audit(datasets: DataFrame, members: DataFrame, assets: DataFrame) -> DataFrame:
+    """Pairs of a training and a testing dataset with images in common.
+
+    An index tells for every id and every checksum which training datasets hold it.
+    Testing images are looked up there and counted per set of datasets found, so
+    pairs are formed once per such set, never per image and never by comparing datasets.
+    """
+    roles = dataset_role(datasets).where(F.col("role").isin("training", "testing")).select("dataset_id", "role")
+    files = assets.groupBy(F.col("asset_id").alias("element_id")).agg(F.min("md5").alias("md5"))
+    images = (current_members(members, datasets).where(F.col("element_table") == "Image").join(roles, "dataset_id")
+              .join(files, "element_id", "left"))
+    training, testing = (images.where(F.col("role") == role) for role in ("training", "testing"))
+    by_id = training.groupBy("element_id").agg(F.collect_set("dataset_id").alias("same"))
+    by_md5 = training.where("md5 is not null").groupBy("md5").agg(F.collect_set("dataset_id").alias("copies"))
+    none = F.array().cast("array<long>")
+    found = F.array_sort(F.array_union(F.coalesce("same", none), F.coalesce("copies", none)))
+    counts = (testing.join(by_id, "element_id", "left").join(by_md5, "md5", "left")
+              .groupBy(F.col("dataset_id").alias("testing_id"), found.alias("found")).agg(F.count("*").alias("n")))
+    shared = (counts.select("testing_id", F.explode("found").alias("training_id"), "n")
+              .groupBy("training_id", "testing_id").agg(F.sum("n").alias("n_shared")))
+    return (shared.join(counts.groupBy("testing_id").agg(F.sum("n").alias("n_test")), "testing_id")
+            .select("training_id", "testing_id", "n_test", "n_shared", (F.col("n_shared") / F.col("n_test")).alias("share")))

@@ -150,21 +150,23 @@ def ensure_terms(terms: DataFrame, features: DataFrame) -> DataFrame:
     return terms.select("vocabulary", "name", "description", "synonyms", "ordinal").unionByName(added)
 
 
+def class_spellings(terms: DataFrame) -> DataFrame:
+    """(_key, term): every cleaned name and synonym with its class; of several
+    classes the lowest ordinal wins."""
+    classes = terms.where(F.col("vocabulary") == IMAGE_CLASS)
+    return (classes.select("name", "ordinal", F.explode(F.array_prepend("synonyms", F.col("name"))).alias("_sp"))
+            .groupBy(clean_label("_sp").alias("_key")).agg(F.min_by("name", "ordinal").alias("term")))
+
+
 def resolve_terms(features: DataFrame, terms: DataFrame) -> DataFrame:
     """Each distinct raw label mapped to a class through names and synonyms.
 
     Matching ignores case and surrounding white space; of several matching
     classes the lowest ordinal wins; no match gives null.
     """
-    spellings = (image_classes(terms).join(terms.where(F.col("vocabulary") == IMAGE_CLASS)
-                                           .select("name", "synonyms"), "name")
-                 .select("name", "ordinal",
-                         F.explode(F.array_prepend("synonyms", F.col("name"))).alias("_sp"))
-                 .select("name", "ordinal", clean_label("_sp").alias("_key"))
-                 .groupBy("_key").agg(F.min_by("name", "ordinal").alias("term")))
     raw = features.select(F.col("label").alias("raw_label")).where(F.col("raw_label").isNotNull()).distinct()
     return (raw.withColumn("_key", clean_label("raw_label"))
-            .join(spellings, "_key", "left").select("raw_label", "term"))
+            .join(class_spellings(terms), "_key", "left").select("raw_label", "term"))
 
 
 def encode_labels(predictions: DataFrame, terms: DataFrame) -> DataFrame:

@@ -166,6 +166,12 @@ def dataset_audit(spark: SparkSession, root: str) -> DataFrame:
     return ds.dataset_audit(cat.datasets, cat.members, cat.features)
 
 
+def leakage_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Testing datasets whose images, or copies of them, also occur in a training dataset."""
+    cat = Catalog(spark, root)
+    return ds.leakage_audit(cat.datasets, cat.members, cat.assets)
+
+
 def class_balance_report(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset and true class: members at the current and the previous
     version, the even quota and each class's gap from it.
@@ -460,7 +466,25 @@ SELECT c.dataset_id, x.name, x.version_seq, c.class, c.n_current, c.n_previous,
        c.n_current - c.n_previous AS change, c.quota, c.n_current - c.quota AS gap
 FROM with_quota c JOIN (SELECT DISTINCT dataset_id, name, version_seq FROM datasets) x USING (dataset_id)"""
 
+LEAKAGE_AUDIT_SQL = """
+WITH roles AS (
+  SELECT dataset_id, version_seq, list_transform(types, lambda t: lower(t)) AS tags FROM datasets),
+images AS (
+  SELECT DISTINCT m.dataset_id, m.element_id, list_contains(r.tags, 'training') AS training, a.md5
+  FROM members m JOIN roles r USING (dataset_id) LEFT JOIN (SELECT DISTINCT asset_id, md5 FROM assets) a ON a.asset_id = m.element_id
+  WHERE m.element_table = 'Image' AND (list_contains(r.tags, 'training') OR list_contains(r.tags, 'testing'))
+    AND m.added_in <= r.version_seq AND (m.removed_in IS NULL OR r.version_seq < m.removed_in)),
+shared AS (
+  SELECT b.dataset_id AS training_id, a.dataset_id AS testing_id, a.element_id FROM images a JOIN images b ON a.element_id = b.element_id
+  WHERE b.training AND NOT a.training
+  UNION
+  SELECT b.dataset_id, a.dataset_id, a.element_id FROM images a JOIN images b ON a.md5 = b.md5 WHERE b.training AND NOT a.training),
+sizes AS (SELECT dataset_id, count(DISTINCT element_id) AS n_test FROM images GROUP BY dataset_id)
+SELECT training_id, testing_id, n_test, count(*) AS n_shared, count(*) / n_test AS share
+FROM shared JOIN sizes ON dataset_id = testing_id GROUP BY training_id, testing_id, n_test"""
+
 REFERENCE_SQL = {
+    "leakage_audit": LEAKAGE_AUDIT_SQL,
     "class_balance_report": CLASS_BALANCE_REPORT_SQL,
     "labeled_examples": LABELED_EXAMPLES_SQL,
     "dataset_role": DATASET_ROLE_SQL,

@@ -54,7 +54,7 @@ def monitor_training(spark: SparkSession, root: str, checkpoint: str | None = No
 
 MONITOR_TRAINING_SQL = """
 SELECT run_id, max(epoch) AS last_epoch, count(DISTINCT (epoch, phase, batch)) AS n_batches,
-       min(CASE WHEN isnan(loss) OR isinf(loss) THEN epoch END) AS failed_epoch, max(logged_at) AS last_logged
+       min(CASE WHEN NOT isfinite(loss) THEN epoch END) AS failed_epoch, max(logged_at) AS last_logged
 FROM batch_log GROUP BY run_id"""
 
 REFERENCE_SQL = {"monitor_training": MONITOR_TRAINING_SQL}
