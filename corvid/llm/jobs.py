@@ -48,12 +48,17 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in each document: counts of the certain kinds and all places."""
     found = pii.personal_data(_table(spark, root, "documents"))
-    possible = F.transform("possible", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    certain = F.transform("certain", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    kinds = list(dict.fromkeys(r.kind for r in pii.CERTAIN + pii.POSSIBLE))
+    rank = F.create_map(*[x for i, kind in enumerate(kinds) for x in (F.lit(kind), F.lit(i))])
+
+    def placed(found: str) -> Column:
+        return F.transform(found, lambda s: F.struct(rank[s["kind"]].alias("rank"), s["start"].alias("start"),
+                                                     s["end"].alias("end"), s["kind"].alias("kind")))
+
     return found.select(
         "doc_id", *_counts("certain", [r.kind for r in pii.CERTAIN]),
         F.sha2(spans.digest(F.col("certain")), 256).alias("base_sha256"),
-        spans.digest(F.concat(certain, possible)).alias("spans"))
+        spans.digest(F.array_sort(F.concat(placed("certain"), placed("possible")))).alias("spans"))
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corvid.llm.spans import Rule, find_spans
+from corvid.llm.spans import Rule, apart, bind, chunks, find_spans, piece, running
 
 
 def _digits(match: Column) -> Column:
@@ -110,22 +110,23 @@ def personal_data(docs: DataFrame, text_col: str = "text", threshold: float = 0.
     found = find_spans(rows, "text", CERTAIN)
     found = found.select("row", "text", F.concat(*[r.kind for r in CERTAIN]).alias("certain"))
     found = find_spans(found, "text", POSSIBLE)
+    some = F.greatest(*[F.size(r.kind) for r in POSSIBLE]) > 0
+    found = found.withColumn("chunks", F.when(some, chunks(F.col("text"))))
 
     def scored(rule: Rule) -> Column:
         hint = HINTS[rule.kind]
 
         def add(s: Column) -> Column:
-            before = F.substring(F.col("text"), F.greatest(s["start"] - context, F.lit(0)) + 1,
-                                 F.least(s["start"], F.lit(context)))
+            before = piece(F.col("chunks"), F.greatest(s["start"] - context, F.lit(0)), s["start"])
             named = F.lower(before).rlike(rf"\b({hint.words})")
             return F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
                             s["match"].alias("match"), (F.lit(hint.score) + F.when(named, 0.4).otherwise(0.0)).alias("score"))
 
         return F.transform(rule.kind, add)
 
-    possible = F.filter(F.concat(*[scored(r) for r in POSSIBLE]), lambda s: (s["score"] >= threshold) & ~F.exists(
-        "certain", lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
-    return found.select("row.*", "certain", possible.alias("possible"))
+    likely = F.filter(F.concat(*[scored(r) for r in POSSIBLE]), lambda s: s["score"] >= threshold)
+    return (found.select("row", "certain", likely.alias("likely"))
+            .select("row.*", "certain", apart(F.col("likely"), F.col("certain")).alias("possible")))
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -139,16 +140,16 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match")))),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def add(done: Column, s: Column) -> Column:
-        part = F.concat(F.substring(F.col("_text"), done["at"] + 1, s["start"] - done["at"]),
-                        F.lit("<"), s["kind"], F.lit(">"))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(
-            s["start"] >= done["at"], F.concat(done["parts"], F.array(part))).otherwise(done["parts"]).alias("parts"))
+    def mask(text: Column, spans: Column, ends: Column) -> Column:
+        """What lies between spans, each with the kind of the span behind it."""
+        def part(s: Column, i: Column) -> Column:
+            at = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            return F.when(s["start"] >= at, F.concat(piece(text, at, s["start"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
 
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(F.col("_text"), done["at"] + 1, F.length("_text")))
+        return F.concat(F.array_join(F.transform(spans, part), ""), piece(text, F.element_at(ends, -1), F.length("_text")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = found.select("_doc", "_text", spans.alias("spans")).select("_doc", F.when(
-        F.size("spans") > 0, F.aggregate("spans", start, add, finish)).otherwise(F.col("_text")).alias("_masked"))
+    masked = found.select("_doc", "_text", spans.alias("spans"))
+    ends = running(F.transform("spans", lambda s: s["end"]), F.greatest)
+    whole = bind(chunks(F.col("_text")), lambda text: bind(ends, lambda ends: mask(text, F.col("spans"), ends)))
+    masked = masked.select("_doc", F.when(F.size("spans") > 0, whole).otherwise(F.col("_text")).alias("_masked"))
     return masked.select(*[F.col("_masked").alias(c) if c == text_col else F.col(f"_doc.`{c}`") for c in docs.columns])

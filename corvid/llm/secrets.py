@@ -33,8 +33,8 @@ LEDGER = f"blob string, scanned array<string>, found {SPANS}"
 
 
 def rule_version(rule: Rule) -> str:
-    """A rule's name with a checksum of its pattern: changes when the pattern does."""
-    return f"{rule.kind}@{zlib.crc32(rule.pattern.encode()):08x}"
+    """A rule's name, version and a checksum of its pattern: changes when what it finds does."""
+    return f"{rule.kind}@{rule.version}.{zlib.crc32(rule.pattern.encode()):08x}"
 
 
 def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, text_col: str = "text",

@@ -6,11 +6,15 @@ All addresses, numbers, keys and texts are made up for these tests.
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from corvid.llm import pii, quality, secrets, urls
+from corvid.llm.pii import mask_personal_data, personal_data
+from corvid.llm.spans import running
 
 
 def test_personal_data_and_masks(documents):
@@ -120,3 +124,32 @@ def test_longest_rule_wins_and_the_model_judges_the_rest(pages):
     assert (got[0]["host"], got[0]["path"]) == ("a.org", "/x") and (got[4]["host"], got[5]["path"]) == ("", "")
     assert got[9]["p_block"] > got[10]["p_block"]
     assert urls.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_running_totals_of_any_length(spark):
+    rows = spark.createDataFrame([([(7 * i) % 11 for i in range(n)],) for n in (0, 1, 7, 8, 9, 64, 65, 300)], "v array<int>")
+    for name, add, slow in (("sum", lambda a, b: a + b, None), ("max", F.greatest, max)):
+        for r in rows.select("v", running(F.col("v"), add, 8).alias("t")).collect():
+            assert r["t"] == list(accumulate(r["v"], slow)), name
+
+
+def test_long_texts_with_very_many_matches(documents):
+    """A made-up log; its places follow from the lengths of the lines."""
+    lines = [f"é 10.0.{i % 250}.7 user{i}@example.com tel 212 555 0100 card 4111 1111 1111 1111\n" for i in range(20_000)]
+    found = personal_data(documents(["".join(lines)])).first()
+    text = "".join(lines)
+    assert len(found["certain"]) == 3 * len(lines) and len(found["possible"]) == len(lines)
+    assert all(text[s["start"]:s["end"]] == s["match"] for s in found["certain"] + found["possible"])
+    masked = mask_personal_data(documents([text])).first()["text"]
+    assert masked == "é <ip> <email> tel <local_phone> card <card>\n" * len(lines)
+
+
+def test_a_new_version_of_a_rule_searches_again(documents):
+    """Keys are made up."""
+    docs = documents(["token=abcdefgh", "token=abcdefghijkl"])
+    old = (secrets.RULES[0],)
+    ledger = secrets.scan_unseen(docs, None, rules=old).checkpoint()
+    assert secrets.scan_unseen(docs, ledger, rules=old).count() == 0
+    new = (replace(old[0], keep=lambda m: F.length(m) >= 18, version=2),)
+    ledger = ledger.unionByName(secrets.scan_unseen(docs, ledger, rules=new)).checkpoint()
+    assert sorted(len(r["secrets"]) for r in secrets.secrets_by_path(docs, ledger, rules=new).collect()) == [0, 1]
