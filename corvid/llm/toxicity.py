@@ -34,6 +34,8 @@ _AROUND = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + " "
 
 # Letter classes of the character model: 0 between words, 1 to 26 letters, 27 any other letter.
 CLASSES = 28
+# Bytes of text whose features are found at a time, which takes some 80 times as much memory.
+PIECE = 1 << 18
 
 
 def _classes() -> np.ndarray:
@@ -224,7 +226,7 @@ def train(docs: DataFrame, labels: DataFrame, runs: np.ndarray, id_col: str, tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = ToxicFeatures(runs, buckets)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", PIECE):
             texts, features = made.of(batch.column(1))
             texts, features = np.divmod(np.unique(texts * buckets + features), buckets)
             edges = np.searchsorted(texts, np.arange(batch.num_rows + 1)).astype(np.int32)
@@ -289,7 +291,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, trains: Column, id_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made, table = ToxicFeatures(runs, buckets), np.zeros(buckets)
         table[names] = weights
-        for batch in pieces(batches, added):
+        for batch in pieces(batches, added, PIECE):
             texts, features = made.of(batch.column(batch.num_columns - 1))
             telling = np.flatnonzero(table[features])
             texts, features = np.divmod(np.unique(texts[telling] * buckets + features[telling]), buckets)
