@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from functools import cache
+from itertools import accumulate, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 from corvid.llm.packing import SPLIT_PATTERN
 from corvid.llm.words import pieces
 
-Word = tuple[int, int, int, str, list[int]]
+Word = tuple[int, int, str, bytes]
+NOTHING: Word = (0, 0, "", b"")
 GAP = re.compile(r"(?<=\S) (?=\S)")
 
 
-def align(a: list[bytes], b: list[bytes]) -> list[tuple[slice, slice]]:
-    """The tokens of both sides in each group, in order; both write the same bytes."""
-    ends_a, ends_b = ({end: i + 1 for i, end in enumerate(accumulate(map(len, side)))} for side in (a, b))
-    cuts = [(0, 0)] + [(ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
-    return [(slice(a0, a1), slice(b0, b1)) for (a0, b0), (a1, b1) in pairwise(cuts)]
+def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Where each group ends on either side, as numbers of tokens; ``a`` and ``b``
+    are the tokens' lengths in bytes, which add up to the same."""
+    ends_a, ends_b = dict(zip(accumulate(a), count(1))), dict(zip(accumulate(b), count(1)))
+    return [(ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
 
 
 class Aligner:
@@ -40,7 +43,7 @@ class Aligner:
 
     ``folder`` holds ``byte_bpe_50k.tiktoken`` and ``piece_bpe_32k.model``.  No token
     of either reaches over a single blank between two other characters, so a text
-    is aligned word by word, and a common word once per task."""
+    is aligned word by word, and a common word only once."""
 
     def __init__(self, folder: str | None = None, cached_words: int = 300_000):
         import tiktoken
@@ -54,34 +57,42 @@ class Aligner:
         self.b = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-        self.words: dict[str, Word | None] = {}
+        self.words: dict[str, Word] = {}
         self.room = cached_words
 
-    def _word(self, word: str) -> Word | None:
-        """Tokens of either side, groups, their notation and links; none if a side
+    def _word(self, word: str, b: list[int]) -> Word | None:
+        """Number of tokens on either side, groups and packed links; none if a side
         does not give back the text."""
-        a, b = self.a.encode_ordinary(" " + word), self.b.encode(word)
+        a = self.a.encode_ordinary(" " + word)
         bytes_a, bytes_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if not b"".join(bytes_a) == b"".join(bytes_b) == (" " + word).encode():
             return None
-        groups = align(bytes_a, bytes_b)
-        text = ";".join(",".join(map(str, a[x])) + "|" + ",".join(map(str, b[y])) for x, y in groups)
-        return len(a), len(b), len(groups), text, [a[x][-1] * len(self.b_bytes) + b[y][-1] for x, y in groups]
+        ends, names_a, names_b = align(list(map(len, bytes_a)), list(map(len, bytes_b))), list(map(str, a)), list(map(str, b))
+        text = ";".join([f"{','.join(names_a[a0:a1])}|{','.join(names_b[b0:b1])}" for (a0, b0), (a1, b1) in pairwise([(0, 0), *ends])])
+        return len(a), len(b), text, array("q", [a[x - 1] * len(self.b_bytes) + b[y - 1] for x, y in ends]).tobytes()
 
     def text(self, text: str) -> Word:
-        out: list[Word] = []
-        for word in GAP.split(text) if text else []:
-            if word in self.words:
-                found = self.words[word]
-            else:
-                found = self._word(word)
-                if len(self.words) < self.room and len(word) < 100:
-                    self.words[word] = found
-            if found is None:
-                return 0, 0, 0, "", []
-            out.append(found)
-        n_a, n_b, groups, texts, links = zip(*out) if out else [()] * 5
-        return sum(n_a), sum(n_b), sum(groups), ";".join(texts), [x for part in links for x in part]
+        """As for a word; no tokens if any word of the text has none."""
+        words = GAP.split(text) if text else []
+        found = list(map(self.words.get, words))
+        new = list({word for word, known in zip(words, found) if known is None})
+        if new:
+            tokens = {word: self._word(word, b) for word, b in zip(new, self.b.encode(new, num_threads=1))}
+            if None in tokens.values():
+                return NOTHING
+            found = [known or tokens[word] for word, known in zip(words, found)]
+            if len(self.words) < self.room:
+                self.words.update((word, known) for word, known in tokens.items() if len(word) < 100)
+        if not found:
+            return NOTHING
+        n_a, n_b, groups, links = zip(*found)
+        return sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
+
+
+@cache
+def shared_aligner(folder: str | None) -> Aligner:
+    """One per Python process, so that tasks after the first know the common words."""
+    return Aligner(folder)
 
 
 def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
@@ -96,12 +107,13 @@ def align_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(tokenizer_dir)
+        aligner = shared_aligner(tokenizer_dir)
         for batch in pieces(batches, "text"):
-            columns = zip(*[aligner.text(t.as_py() or "") for t in batch.column("text")])
-            kinds = pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, columns, kinds)],
-                                             names=["id", "n_a", "n_b", "n_groups", "groups", "links"])
+            n_a, n_b, groups, links = zip(*[aligner.text(t.as_py() or "") for t in batch.column("text")])
+            n = np.array([len(x) // 8 for x in links])
+            edges = pa.array(np.concatenate([[0], np.cumsum(n)]), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, (n_a, n_b, n, groups)), pa.ListArray.from_arrays(
+                edges, pa.array(np.frombuffer(b"".join(links), np.int64)))], names=["id", "n_a", "n_b", "n_groups", "groups", "links"])
 
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, "
                                 "groups string, links array<long>")

@@ -61,8 +61,7 @@ def test_alignment_and_counts_match_whole_encodings(documents, encoders):
 
 
 def test_groups_are_the_shortest_shared_stretches():
-    groups = align([b" in", b"ter", b"nal"], [b" i", b"n", b"tern", b"al"])
-    assert [(x.start, x.stop, y.start, y.stop) for x, y in groups] == [(0, 1, 0, 2), (1, 3, 2, 4)]
+    assert align([3, 3, 3], [2, 1, 4, 2]) == [(1, 2), (3, 4)]
     assert align([], []) == []
 
 
