@@ -43,7 +43,7 @@ class Powers:
 
     def ranges(self, x: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         if len(self.up) <= len(x):
-            n = 2 * len(x) + 1
+            n = len(x) + len(x) // 4 + 1
             for name, base in (("up", self.step), ("down", self.inverse)):
                 steps = np.full(n, base, np.uint64)
                 steps[0] = 1
