@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corvid.functions.text import clean_label
@@ -39,6 +39,32 @@ def suspect_labels(labels: DataFrame, predictions: DataFrame) -> DataFrame:
             .select("item_id", "label", F.col("first.class").alias("suggested_label"), "n_runs", n_votes.alias("n_votes")))
 
 
+def rescore_runs(runs: DataFrame, predictions: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each run's accuracy by the labels known when it was created and by those known now.
+
+    ``rows`` are :func:`labeling_rows`.  An item's labels form one short history, newest
+    first, with one entry per moment; each scored item looks its two labels up there, so
+    runs and label rows are never paired.
+    """
+    first = F.min_by("term", F.struct(-F.col("run_id"), "term"))
+    moments = rows.where(F.col("term").isNotNull()).groupBy("item_id", "created_at").agg(first.alias("term"))
+    entry = F.struct((-F.unix_micros("created_at")).alias("age"), "term")
+    history = moments.groupBy("item_id").agg(F.sort_array(F.collect_list(entry)).alias("history"))
+    scored = predictions.groupBy("run_id", F.col("image_rid").alias("item_id")).agg(F.collect_set("predicted_class").alias("classes"))
+    scored = scored.join(runs.select("run_id", (-F.unix_micros("created_at")).alias("age")), "run_id")
+    known = F.filter("history", lambda x: x["age"] >= F.col("age"))
+    both = scored.join(history, "item_id", "left").select(
+        "run_id", "classes", F.get(known, F.lit(0))["term"].alias("before"), F.get("history", F.lit(0))["term"].alias("now"))
+
+    def percent(label: str) -> Column:
+        return F.try_divide(F.lit(100.0) * F.count_if(F.array_contains("classes", F.col(label))), F.count(label))
+
+    return both.groupBy("run_id").agg(
+        F.count("before").alias("n_then"), percent("before").alias("accuracy_then"), F.count("now").alias("n_now"),
+        percent("now").alias("accuracy_now"),
+        F.count_if(F.col("now").isNotNull() & ~F.col("now").eqNullSafe(F.col("before"))).alias("n_changed"))
+
+
 def compare_to_baseline(run_edges: DataFrame, predictions: DataFrame, truth: DataFrame) -> DataFrame:
     """Each sweep's runs against its first run, item by item.
 

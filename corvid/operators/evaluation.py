@@ -132,6 +132,22 @@ def accuracy(predictions: DataFrame, truth: DataFrame) -> DataFrame:
                                      F.count("true_label"))).alias("accuracy"))
 
 
+def calibration_report(matched: DataFrame) -> DataFrame:
+    """Per run and tenth of the confidence range: rows, mean confidence and share correct.
+
+    ``calibration_error`` is the run's mean gap between the two, weighted by rows.
+    Confidences outside 0 to 1 are left out.  Rows are summed per run and band first,
+    so only ten rows of a run meet for its error.
+    """
+    band = sum((F.col("confidence") >= k / 10).cast("int") for k in range(1, 10))
+    bands = matched.where(F.col("confidence").between(0, 1)).groupBy("run_id", band.alias("band")).agg(
+        F.count("*").alias("n"), F.avg("confidence").alias("mean_confidence"),
+        F.avg((F.col("predicted_class") == F.col("true_label")).cast("double")).alias("accuracy"))
+    run = Window.partitionBy("run_id")
+    gap = F.col("n") * F.abs(F.col("accuracy") - F.col("mean_confidence"))
+    return bands.withColumn("calibration_error", F.sum(gap).over(run) / F.sum("n").over(run))
+
+
 def matched_accuracy(predictions: DataFrame, matched: DataFrame) -> DataFrame:
     """:func:`accuracy` from predictions already matched to the truth; runs
     without a match come from ``predictions``, of which only the run ids are read."""

@@ -47,6 +47,12 @@ def compare_to_baseline(spark: SparkSession, root: str) -> DataFrame:
     return cs.compare_to_baseline(cat.run_edges, cat.predictions, ground_truth_labels(cat.features, cat.terms))
 
 
+def rescore_runs(spark: SparkSession, root: str) -> DataFrame:
+    """How far each run's accuracy moved only because labels were added or corrected after it."""
+    cat = Catalog(spark, root)
+    return cs.rescore_runs(cat.runs, cat.predictions, cs.labeling_rows(cat.features, cat.terms))
+
+
 def ensemble_sweep(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole ensemble job: one prediction per sweep and item, published as one new run per sweep.
 
@@ -119,7 +125,23 @@ SELECT *, CASE WHEN n_items > 0 THEN 100.0::DOUBLE * (run_only - baseline_only)
        CASE WHEN run_only + baseline_only > 0 THEN (run_only - baseline_only) / sqrt(run_only + baseline_only) END AS z
 FROM counts"""
 
+RESCORE_RUNS_SQL = "WITH " + _CONSOLIDATED + """,
+scored AS (
+  SELECT p.run_id, r.created_at, p.image_rid, list(DISTINCT p.predicted_class) AS classes
+  FROM predictions p JOIN runs r USING (run_id) GROUP BY ALL),
+before AS (
+  SELECT s.run_id, s.image_rid, first(c.term ORDER BY c.created_at DESC, c.run_id DESC, c.term) AS label
+  FROM scored s JOIN classified c ON c.item_id = s.image_rid AND c.created_at <= s.created_at GROUP BY ALL)
+SELECT s.run_id, count(b.label) AS n_then,
+       100.0::DOUBLE * count(*) FILTER (list_contains(classes, b.label)) / nullif(count(b.label), 0) AS accuracy_then,
+       count(c.label) AS n_now,
+       100.0::DOUBLE * count(*) FILTER (list_contains(classes, c.label)) / nullif(count(c.label), 0) AS accuracy_now,
+       count(*) FILTER (c.label IS NOT NULL AND c.label IS DISTINCT FROM b.label) AS n_changed
+FROM scored s LEFT JOIN before b USING (run_id, image_rid) LEFT JOIN consolidated c ON c.item_id = s.image_rid
+GROUP BY s.run_id"""
+
 REFERENCE_SQL = {
+    "rescore_runs": RESCORE_RUNS_SQL,
     "consolidate_labels": CONSOLIDATE_LABELS_SQL,
     "suspect_labels": SUSPECT_LABELS_SQL,
     "compare_to_baseline": COMPARE_TO_BASELINE_SQL,

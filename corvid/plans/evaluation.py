@@ -69,6 +69,12 @@ def accuracy(spark: SparkSession, root: str) -> DataFrame:
     return ev.accuracy(cat.predictions, _truth(cat))
 
 
+def calibration_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each run's stated confidence can be trusted, in ten bands."""
+    cat = Catalog(spark, root)
+    return ev.calibration_report(ev.matched_predictions(cat.predictions, _truth(cat)))
+
+
 def one_vs_rest(spark: SparkSession, root: str) -> DataFrame:
     """Matched predictions expanded to one row per class."""
     return _ovr(Catalog(spark, root))
@@ -358,6 +364,15 @@ SELECT p.run_id, count(t.true_label) AS n_samples,
          AS accuracy
 FROM preds p LEFT JOIN truth t ON p.image_rid = t.item_id GROUP BY p.run_id"""
 
+CALIBRATION_REPORT_SQL = GROUND_TRUTH_CTES + """,
+bands AS (
+  SELECT run_id, CAST(len([k for k in range(1, 10) if confidence >= k / 10::DOUBLE]) AS INT) AS band, count(*) AS n,
+         avg(confidence) AS mean_confidence, avg(CAST(predicted_class = true_label AS INT)) AS accuracy
+  FROM matched WHERE confidence BETWEEN 0 AND 1 GROUP BY ALL)
+SELECT *, sum(n * abs(accuracy - mean_confidence)) OVER (PARTITION BY run_id) / sum(n) OVER (PARTITION BY run_id)
+         AS calibration_error
+FROM bands"""
+
 ONE_VS_REST_SQL = SCORE_COUNT_CTES + """
 SELECT run_id, item_id, class, score, positive FROM ovr"""
 

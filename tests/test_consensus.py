@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
 import pytest
 
-from corvid.operators.consensus import ensemble
+from corvid.operators.consensus import ensemble, rescore_runs
+from corvid.operators.evaluation import calibration_report
 from corvid.plans import consensus
 from corvid.plans.evaluation import ordered_class_names
 from corvid.sources.tables import Catalog
@@ -60,3 +62,29 @@ def test_publishing_labels_again_replaces_them(spark, tmp_path, sf_dir):
     assert {(r["item_id"], r["label"]) for r in stored} == {(r["item_id"], r["label"]) for r in labels} and len(stored) == len(labels)
     apart = spark.read.parquet(f"{tmp_path}/unclassified")
     assert apart.where("lower(trim(label)) != 'unknown'").isEmpty() and not apart.isEmpty()
+
+
+def test_rescoring_looks_up_labels_by_the_time_of_the_run(spark):
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    day = lambda n: at + dt.timedelta(days=n)
+    runs = spark.createDataFrame([(1, day(5)), (2, day(0)), (3, day(9))], "run_id long, created_at timestamp")
+    predictions = spark.createDataFrame(
+        [(1, 10, "a"), (1, 10, "a"), (1, 11, "b"), (1, 12, "a"), (1, 13, "a"), (2, 10, "b")],
+        "run_id long, image_rid long, predicted_class string")
+    rows = spark.createDataFrame(
+        [(10, 70, day(5), "a"), (10, 71, day(6), "b"),  # corrected after run 1
+         (11, 70, day(1), "a"), (11, 72, day(1), "b"), (11, 72, day(1), "b"),  # of equally new ones the later run's
+         (12, 70, day(8), "a"), (13, 70, day(1), None)],
+        "item_id long, run_id long, created_at timestamp, term string")
+    got = {r["run_id"]: tuple(r)[1:] for r in rescore_runs(runs, predictions, rows).collect()}
+    assert got == {1: (2, 100.0, 3, pytest.approx(200 / 3), 2), 2: (0, None, 1, 100.0, 1)}
+
+
+def test_calibration_bands_begin_exactly_at_tenths(spark):
+    nan = float("nan")
+    rows = [(1, c, "a", t) for c, t in ((0.3, "a"), (0.7, "a"), (1.0, "b"), (0.95, "a"), (nan, "a"), (1.5, "a"), (-0.1, "a"))]
+    rows.append((1, math.nextafter(0.3, 0), "a", "b"))
+    matched = spark.createDataFrame(rows, "run_id long, confidence double, predicted_class string, true_label string")
+    got = {r["band"]: r for r in calibration_report(matched).collect()}
+    assert {b: (r["n"], r["accuracy"]) for b, r in got.items()} == {2: (1, 0.0), 3: (1, 1.0), 7: (1, 1.0), 9: (2, 0.5)}
+    assert got[9]["calibration_error"] == pytest.approx((0.3 + 0.7 + 0.3 + 2 * 0.475) / 5)
