@@ -11,6 +11,7 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -33,6 +34,16 @@ def test_planar_to_interleaved_by_hand():
     assert px.interleaved_to_planar(out, h=2, w=2, c=3).tolist() == planar.tolist()
 
 
+def test_large_batches_are_scaled_in_slices():
+    """Floats of a few hundred images at most exist at once, however many rows a batch has."""
+    mat = np.random.default_rng(0).integers(0, 256, (1300, px.IMAGE_BYTES), dtype=np.uint8)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1300)), px.binary_array(mat)], names=["id", "data"])
+    got = list(px.map_normalize("data", "values")(iter([batch, batch.slice(0, 0)])))
+    assert max(b.num_rows for b in got) <= px.SLICE_ROWS and [i for b in got for i in b["id"].to_pylist()] == list(range(1300))
+    values = np.concatenate([b["values"].flatten().to_numpy() for b in got]).reshape(mat.shape)
+    assert (values == ((mat / 255 - 0.5) / 0.5).astype(np.float32)).all()
+
+
 def test_interleave_and_normalize_in_spark(spark):
     data = bytes([10] * 1024 + [20] * 1024 + [30] * 1024)
     df = spark.createDataFrame([("a.png", data)], "filename string, data binary")
