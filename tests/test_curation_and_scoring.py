@@ -69,6 +69,19 @@ def test_training_logs_every_epoch_and_weight_decay_counts(spark, sf_dir, tmp_pa
     assert norm[1] < norm[0]
 
 
+def test_batch_predict_removes_copies_once_for_all_epochs(spark, sf_dir, tmp_path, monkeypatch, capsys):
+    plans, fit = [], md.fit
+
+    def watched(train, config, n_classes):
+        train.explain()
+        plans.append(capsys.readouterr().out)
+        return fit(train, config, n_classes)
+
+    monkeypatch.setattr(md, "fit", watched)
+    models.batch_predict(spark, sf_dir, out=str(tmp_path))
+    assert len(plans) == 1 and "Scan" in plans[0] and "Exchange" not in plans[0]
+
+
 def test_batch_predict_scores_each_test_image_once(spark, sf_dir, tmp_path):
     rows = models.batch_predict(spark, sf_dir, run_id=9, out=str(tmp_path)).collect()
     images = md.test_rows(md.image_rows(read_table(spark, sf_dir, "images")))
