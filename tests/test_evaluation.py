@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corvid.operators import evaluation as ev
 
@@ -130,3 +131,20 @@ def test_top_confusions_match_brute_force(spark, seed):
     got = {(r["run_id"], r["rank"], r["true_class"], r["predicted_class"], r["n"], round(r["share"], 12))
            for r in ev.top_confusions(spark.createDataFrame(rows, CM), 2).collect()}
     assert got and got == want
+
+
+def test_rows_of_one_class_are_spread_over_tasks(spark):
+    """Without size estimates for a broadcast, too, the class list goes to the rows."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    matched = spark.createDataFrame([(1, i, "ab"[i % 2], i / 100, 1 - i / 100) for i in range(100)],
+                                    "run_id long, item_id long, true_label string, prob_a double, prob_b double").repartition(4)
+    classes = spark.createDataFrame([("a", 1), ("b", 2)], "class string, position int")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = ev.one_vs_rest(matched, classes).select("class", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 200 and all(len({r["task"] for r in rows if r["class"] == c}) == 4 for c in "ab")
