@@ -148,3 +148,24 @@ def test_rows_of_one_class_are_spread_over_tasks(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert len(rows) == 200 and all(len({r["task"] for r in rows if r["class"] == c}) == 4 for c in "ab")
+
+
+def test_scores_stay_in_small_parts_and_are_read_once(spark, capsys):
+    """Parts are not merged by the size of the predictions, which become a row per class."""
+    preds = spark.createDataFrame([(1, i, "a", i / 400, 1 - i / 400) for i in range(400)],
+                                  "run_id long, image_rid long, predicted_class string, prob_a double, prob_b double")
+    truth = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(400)], "item_id long, true_label string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        matched = ev.matched_predictions(preds, truth)
+        counts = ev.score_counts(ev.one_vs_rest(matched, ev.class_list(truth)))
+        for rows, n in ((matched, 400), (counts, 800)):
+            parts = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(parts) == n and len(parts) > 30
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    rows = spark.createDataFrame([(1, 1, "a", 0.8, True), (1, 2, "a", 0.4, False)], OVR)
+    capsys.readouterr()
+    ev.auc(ev.score_counts(rows), ["run_id", "class"]).explain()
+    assert capsys.readouterr().out.count("Scan ") == 1
