@@ -20,12 +20,14 @@ from corvid.functions.seeded import hash_bucket, seeded_hash
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], bucket: Column,
-                   order: Sequence[Column], sums: dict[str, Column]) -> DataFrame:
+                   order: Sequence[Column], sums: dict[str, Column], with_totals: bool = False) -> DataFrame:
     """Add one running-sum column per entry of ``sums`` (name -> value).
 
     ``bucket`` must be non-decreasing along ``order`` within ``keys``; rows are
     summed from the first row of the key up to and including the current one.
     Rows tied on ``order`` must be unique, or their relative order is arbitrary.
+    ``with_totals`` also adds ``<name>_total``, the key's whole sum.  It comes with the
+    offsets, so the rows of a key need not meet in one task for it.
     """
     keys = list(keys)
     b = df.withColumn("_bkt", bucket)
@@ -35,12 +37,14 @@ def running_totals(df: DataFrame, keys: Sequence[str], bucket: Column,
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys, "_bkt",
-        *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
+        *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums],
+        *[F.sum(f"_t_{n}").over(Window.partitionBy(*keys)).alias(f"{n}_total") for n in sums if with_totals])
     upto = (Window.partitionBy(*keys, "_bkt").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     joined = b.join(offsets, [*keys, "_bkt"])
     out = joined.withColumns({n: F.col(f"_o_{n}") + F.sum(tmp[n]).over(upto) for n in sums})
-    return out.select(*[c for c in df.columns if c not in sums], *sums)
+    return out.select(*[c for c in df.columns if c not in sums], *sums,
+                      *[f"{n}_total" for n in sums if with_totals])
 
 
 def seeded_rank(df: DataFrame, keys: Sequence[str], id_col: str, seed: int,

@@ -169,3 +169,18 @@ def test_scores_stay_in_small_parts_and_are_read_once(spark, capsys):
     capsys.readouterr()
     ev.auc(ev.score_counts(rows), ["run_id", "class"]).explain()
     assert capsys.readouterr().out.count("Scan ") == 1
+
+
+def test_one_long_curve_is_spread_over_tasks(spark):
+    """The totals that turn counts into rates do not bring a curve's points into one task."""
+    rows = spark.createDataFrame([(1, i, "a", (i + 1) / 401, i % 2 == 0) for i in range(400)], OVR)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pts = ev.roc_points(ev.score_counts(rows), ["run_id", "class"]).where("threshold is not null")
+        got = pts.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(got) == 400 and len({r["task"] for r in got}) > 30
+    last = min(got, key=lambda r: r["threshold"])
+    assert (last["fpr"], last["tpr"]) == (1.0, 1.0)
