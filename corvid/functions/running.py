roc_curve_micro: add up scores without joining a curve to itself

Symptom: a pooled ROC curve shuffled its scores several times over, far more data than the predictions it read.
Evidence: the plan joined the scores with the totals of their score ranges and read them a third time for the start of each curve. The branches differed in their null filters, so each one shuffled the scores for itself.
Fix: the total above a score range now comes as a row ahead of the range's scores, which a running sum picks up; the first such row of a curve is its start. No join, and no shuffle after the scores are counted. roc_curve shares the step. Rows stay the same, also for predictions without a run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 526 -> 373 s, shuffle 1.57 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 176 -> 139 MB; at 6 GB of input CPU 1257 -> 894 s, shuffle 9.57 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 269 -> 185 MB; with hot keys, at 1 GB of input CPU 541 -> 357 s, shuffle 1.39 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 174 -> 137 MB.

@@ -12,39 +12,63 @@ the single-window one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.seeded import hash_bucket, seeded_hash
 
+LEAST_PARTS = 64  # over ten million predictions, a part then has about 1.5 million scores
+
+
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` to as many parts as the session shuffles to, or ``LEAST_PARTS``.
+
+    The number is given, so adaptive execution does not merge parts: it would judge
+    them by their size here, before each prediction becomes a row per class.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(parts, LEAST_PARTS), *keys)
+
 
 def running_totals(df: DataFrame, keys: Sequence[str], bucket: Column,
-                   order: Sequence[Column], sums: dict[str, Column], with_totals: bool = False) -> DataFrame:
+                   order: Sequence[Column], sums: dict[str, Column], with_starts: bool = False) -> DataFrame:
     """Add one running-sum column per entry of ``sums`` (name -> value).
 
     ``bucket`` must be non-decreasing along ``order`` within ``keys``; rows are
     summed from the first row of the key up to and including the current one.
     Rows tied on ``order`` must be unique, or their relative order is arbitrary.
-    ``with_totals`` also adds ``<name>_total``, the key's whole sum.  It comes with the
-    offsets, so the rows of a key need not meet in one task for it.
+    Rows with a null key are left out.
+
+    ``with_starts`` also adds ``<name>_total``, the key's whole sum, and for every key,
+    null or not, a row ahead of its first one, where the sums are 0 and other columns null.
+    If ``df`` is :func:`dealt` by ``keys`` and ``bucket``, it is not shuffled again.
     """
     keys = list(keys)
     b = df.withColumn("_bkt", bucket)
     tmp = {name: f"_v_{name}" for name in sums}
     b = b.withColumns({tmp[n]: v for n, v in sums.items()})
     totals = b.groupBy(*keys, "_bkt").agg(*[F.sum(tmp[n]).alias(f"_t_{n}") for n in sums])
-    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_bkt",
-        *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums],
-        *[F.sum(f"_t_{n}").over(Window.partitionBy(*keys)).alias(f"{n}_total") for n in sums if with_totals])
-    upto = (Window.partitionBy(*keys, "_bkt").orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = b.join(offsets, [*keys, "_bkt"])
-    out = joined.withColumns({n: F.col(f"_o_{n}") + F.sum(tmp[n]).over(upto) for n in sums})
-    return out.select(*[c for c in df.columns if c not in sums], *sums,
-                      *[f"{n}_total" for n in sums if with_totals])
+    key, within = Window.partitionBy(*keys), Window.partitionBy(*keys, "_bkt")
+    before = key.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = {n: F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)) for n in sums}
+    columns = [c for c in df.columns if c not in sums]
+    if not with_starts:
+        joined = b.join(totals.select(*keys, "_bkt", *[o.alias(f"_o_{n}") for n, o in offsets.items()]), [*keys, "_bkt"])
+        upto = within.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return joined.withColumns({n: F.col(f"_o_{n}") + F.sum(tmp[n]).over(upto) for n in sums}).select(*columns, *sums)
+    # A bucket's offset comes as a row ahead of its own. A join would filter null keys from
+    # its two sides in different places of the plan, so each side would shuffle the rows for itself.
+    ahead = totals.select(
+        *keys, "_bkt", *[o.alias(tmp[n]) for n, o in offsets.items()],
+        *[F.sum(f"_t_{n}").over(key).alias(f"{n}_total") for n in sums],
+        (F.row_number().over(key.orderBy("_bkt")) == 1).alias("_start"))
+    upto = within.orderBy(F.col("_start").isNull(), *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = b.unionByName(dealt(ahead, *keys, "_bkt"), allowMissingColumns=True).withColumns(
+        {n: F.sum(tmp[n]).over(upto) for n in sums} | {f"{n}_total": F.first(f"{n}_total").over(upto) for n in sums})
+    known = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    return out.where(F.coalesce("_start", known)).select(*columns, *sums, *[f"{n}_total" for n in sums])
 
 
 def seeded_rank(df: DataFrame, keys: Sequence[str], id_col: str, seed: int,

@@ -16,12 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corvid.functions.running import running_totals, score_bucket_desc
+from corvid.functions.running import dealt, running_totals, score_bucket_desc
 from corvid.functions.text import clean_label
 from corvid.operators.labels import image_classes
 
 PROB_PREFIX = "prob_"
-LEAST_PARTS = 64  # over ten million predictions, a part then has about 1.5 million scores
 
 
 def prob_columns(predictions: DataFrame) -> list[str]:
@@ -97,16 +96,6 @@ def class_names(truth: DataFrame) -> list[str]:
     return [r["class"] for r in class_list(truth).orderBy("position").collect()]
 
 
-def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` dealt by ``keys`` to as many parts as the session shuffles to, or ``LEAST_PARTS``.
-
-    The number is given, so adaptive execution does not merge parts: it would judge
-    them by their size here, before each prediction becomes a row per class.
-    """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(parts, LEAST_PARTS), *keys)
-
-
 def distinct_predictions(predictions: DataFrame) -> DataFrame:
     """Distinct prediction rows, hash-partitioned by item.
 
@@ -114,7 +103,7 @@ def distinct_predictions(predictions: DataFrame) -> DataFrame:
     later join with the truth, so the prediction side is shuffled once, and a
     run holding most rows is still spread over all partitions.
     """
-    return _dealt(predictions, "image_rid").dropDuplicates()
+    return dealt(predictions, "image_rid").dropDuplicates()
 
 
 def matched_predictions(predictions: DataFrame, truth: DataFrame) -> DataFrame:
@@ -194,7 +183,7 @@ def score_counts(ovr: DataFrame) -> DataFrame:
     curve needs together, so counts, running sums and areas follow without another shuffle.
     """
     rows = ovr.select("run_id", "class", score_bucket_desc(F.col("score")).alias("bucket"), "score", "positive")
-    return _dealt(rows, "run_id", "class", "bucket").groupBy("run_id", "class", "bucket", "score").agg(
+    return dealt(rows, "run_id", "class", "bucket").groupBy("run_id", "class", "bucket", "score").agg(
         F.count_if("positive").cast("long").alias("p"),
         F.count_if(~F.col("positive")).cast("long").alias("n"))
 
@@ -202,33 +191,23 @@ def score_counts(ovr: DataFrame) -> DataFrame:
 def _counts_for(counts: DataFrame, keys: list[str]) -> DataFrame:
     if "class" in keys:
         return counts.select(*keys, "bucket", "score", "p", "n")
-    return _dealt(counts, *keys, "bucket").groupBy(*keys, "bucket", "score").agg(
+    return dealt(counts, *keys, "bucket").groupBy(*keys, "bucket", "score").agg(
         F.sum("p").alias("p"), F.sum("n").alias("n"))
 
 
-def _curve(counts: DataFrame, keys: list[str]) -> DataFrame:
-    return running_totals(_counts_for(counts, keys), keys, F.col("bucket"),
-                          [F.col("score").desc()], {"tp": F.col("p"), "fp": F.col("n")}, with_totals=True)
-
-
-def _totals(counts: DataFrame, keys: list[str]) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("p").alias("tp_total"), F.sum("n").alias("fp_total"))
-
-
 def roc_points(counts: DataFrame, keys: list[str]) -> DataFrame:
     """ROC points per ``keys`` from :func:`score_counts`: one per distinct
     score, descending, plus the (0, 0) start with a null threshold.
 
-    Rates are null when the curve has no positives or no negatives.
+    Rates are null when the curve has no positives or no negatives.  Predictions
+    without a run have no points but the start.
     """
+    curve = running_totals(_counts_for(counts, keys), keys, F.col("bucket"),
+                           [F.col("score").desc()], {"tp": F.col("p"), "fp": F.col("n")}, with_starts=True)
     defined = (F.col("tp_total") > 0) & (F.col("fp_total") > 0)
-    body = _curve(counts, keys).select(*keys, F.col("score").alias("threshold"),
-                                       F.when(defined, F.col("fp") / F.col("fp_total")).alias("fpr"),
-                                       F.when(defined, F.col("tp") / F.col("tp_total")).alias("tpr"))
-    start = _totals(counts, keys).select(
-        *keys, F.lit(None).cast("double").alias("threshold"),
-        F.when(defined, F.lit(0.0)).alias("fpr"), F.when(defined, F.lit(0.0)).alias("tpr"))
-    return start.unionByName(body)
+    return curve.select(*keys, F.col("score").alias("threshold"),
+                        F.when(defined, F.col("fp") / F.col("fp_total")).alias("fpr"),
+                        F.when(defined, F.col("tp") / F.col("tp_total")).alias("tpr"))
 
 
 def auc(counts: DataFrame, keys: list[str]) -> DataFrame:

@@ -184,3 +184,26 @@ def test_one_long_curve_is_spread_over_tasks(spark):
     assert len(got) == 400 and len({r["task"] for r in got}) > 30
     last = min(got, key=lambda r: r["threshold"])
     assert (last["fpr"], last["tpr"]) == (1.0, 1.0)
+
+
+@pytest.mark.parametrize("keys", [["run_id", "class"], ["run_id"]])
+def test_points_are_not_shuffled_after_they_are_counted(spark, capsys, keys):
+    """What lies above a range of scores comes as a row of its own, not by a join."""
+    rows = spark.createDataFrame([(1, 1, "a", 0.8, True), (1, 2, "a", 0.4, False)], OVR)
+    capsys.readouterr()
+    ev.roc_points(ev.score_counts(rows), keys).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan.split("Union")[0]
+
+
+def test_odd_predictions_keep_their_points(spark):
+    """Without a run there is only a start; null scores come last, repeated ones count together."""
+    rows = [(None, 1, "a", 0.9, True), (None, 2, "a", 0.3, False), (1, 1, "a", 0.7, True), (1, 1, "a", 0.7, True),
+            (1, 2, "a", None, False), (1, 3, "a", 1.5, False), (2, 1, "a", 0.5, True)]
+    want = [(None, None, 0.0, 0.0), (1, None, 0.0, 0.0), (1, 1.5, 0.5, 0.0), (1, 0.7, 0.5, 1.0), (1, None, 1.0, 1.0),
+            (2, None, None, None), (2, 0.5, None, None)]
+    for keys in (["run_id", "class"], ["run_id"]):
+        pts = ev.roc_points(ev.score_counts(spark.createDataFrame(rows, OVR)), keys)
+        got = [tuple(r) for r in pts.select("run_id", "threshold", "fpr", "tpr").collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
+    assert ev.roc_points(ev.score_counts(spark.createDataFrame([], OVR)), ["run_id"]).count() == 0
