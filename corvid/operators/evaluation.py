roc_curve: shuffle the scores of a curve once

Symptom: a ROC curve per class shuffled its scores twice, although both uses read the same rows.
Evidence: unpivot gives its id columns new identities in one copy of the plan but not in the other, so Spark does not see that the two are equal and does not reuse the shuffle.
Fix: one_vs_rest makes its row per class with stack instead. All queries on curves and areas share it, and their rows stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 322 s, shuffle 1.24 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 177 -> 140 MB; at 6 GB of input CPU 1314 -> 881 s, shuffle 7.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 304 -> 218 MB; with hot keys, at 1 GB of input CPU 489 -> 378 s, shuffle 1.10 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 175 -> 137 MB.

@@ -169,8 +169,10 @@ def one_vs_rest(matched: DataFrame, classes: DataFrame) -> DataFrame:
     every task: dealing the rows by class instead would leave ten tasks to do the rest.
     """
     probs = [c for c in matched.columns if c.startswith(PROB_PREFIX)]
-    long = matched.unpivot(["run_id", "item_id", "true_label"], probs, "_col", "score")
-    long = long.withColumn("class", F.substring("_col", len(PROB_PREFIX) + 1, 1 << 20))
+    # stack and not unpivot: Spark does not see that two uses of an unpivoted table in one
+    # plan are equal, and would shuffle the rows once for each.
+    scores = F.stack(F.lit(len(probs)), *[x for c in probs for x in (F.lit(c[len(PROB_PREFIX):]), F.col(c))])
+    long = matched.select("run_id", "item_id", "true_label", scores.alias("class", "score"))
     return (long.join(F.broadcast(classes.select("class")), "class", "left_semi")
             .select("run_id", "item_id", "class", "score",
                     (F.col("true_label") == F.col("class")).alias("positive")))

@@ -207,3 +207,18 @@ def test_odd_predictions_keep_their_points(spark):
         got = [tuple(r) for r in pts.select("run_id", "threshold", "fpr", "tpr").collect()]
         assert sorted(got, key=str) == sorted(want, key=str)
     assert ev.roc_points(ev.score_counts(spark.createDataFrame([], OVR)), ["run_id"]).count() == 0
+
+
+def test_scores_used_twice_are_shuffled_once(spark):
+    """A curve needs its scores twice, for their ranges and for its points."""
+    matched = spark.createDataFrame([(1, 1, "a", 0.8, 0.2), (1, 2, "b", None, 0.6)],
+                                    "run_id long, item_id long, true_label string, prob_a double, prob_b double")
+    classes = spark.createDataFrame([("a", 1), ("b", 2)], "class string, position int")
+    rows = ev.one_vs_rest(matched, classes)
+    assert sorted(map(tuple, rows.collect()), key=str) == [
+        (1, 1, "a", 0.8, True), (1, 1, "b", 0.2, False), (1, 2, "a", None, False), (1, 2, "b", 0.6, True)]
+    pts = ev.roc_points(ev.score_counts(rows), ["run_id", "class"])
+    pts.collect()
+    final = pts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    dealt = [line for line in final.splitlines() if "bucket" in line and "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 2 and sum("ReusedExchange" in line for line in dealt) == 1
