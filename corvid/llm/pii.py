personal_data_spans: look behind only where a number can begin

Symptom: searching texts for personal data takes far more CPU than its work needs.
Evidence: timed one by one, six of the nine patterns took most of the time (social security numbers alone 4.3 of 16.3 s over 168 million characters). Each began with a look-behind, which ran at every character of a text.
Fix: the look-behinds now stand after the first digits or a look-ahead for them, so most places fail at once. Matches are the same: no difference in 150,000 made-up texts full of numbers and signs. Masking shares the patterns.
Effect: at 0.6 GB of input CPU 400 -> 279 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2802 -> 1464 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 76 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 228 -> 159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -60,10 +60,11 @@ _IBAN = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}"
 
 # Possessive repeats and look-behinds keep every search linear in the text: a
 # match can only begin where a run of its characters does, or where the last ended.
-# Repeats that may step back are short.
+# Repeats that may step back are short.  Look-behinds stand after the first characters
+# or a look-ahead for them, so that most places of a text fail without looking behind.
 CERTAIN = (
     Rule("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", hint="@"),
-    Rule("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+",
+    Rule("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}+",
          lambda m: m.rlike(r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})){3}$"), "."),
     Rule("card", r"[0-9](?:[ -]?[0-9]){15,}+",
          lambda m: F.length(_digits(m)).between(16, 19) & luhn_valid(m)),
@@ -80,11 +81,11 @@ class Hint:
 
 
 POSSIBLE = (
-    Rule("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", mod97_valid),
-    Rule("card", r"(?<![0-9-])[0-9](?:[ -]?[0-9]){15,18}(?![0-9])", luhn_valid, part=card_of(19, 18, 17, 16)),
-    Rule("short_card", r"(?<![0-9-])[0-9](?:[ -]?[0-9]){12,14}(?![0-9])", luhn_valid, part=card_of(15, 14, 13)),
-    Rule("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
-    Rule("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"),
+    Rule("iban", rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", mod97_valid),
+    Rule("card", r"[0-9](?<![0-9-][0-9])(?:[ -]?[0-9]){15,18}(?![0-9])", luhn_valid, part=card_of(19, 18, 17, 16)),
+    Rule("short_card", r"[0-9](?<![0-9-][0-9])(?:[ -]?[0-9]){12,14}(?![0-9])", luhn_valid, part=card_of(15, 14, 13)),
+    Rule("local_phone", r"(?=[(0-9])(?<![0-9+.-])\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+    Rule("ssn", r"[0-9]{3}(?<![0-9-][0-9]{3})(?<!000|666|9[0-9]{2})-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"),
 )
 HINTS = {
     "iban": Hint(0.8, "iban|account|konto|cuenta|compte"),

@@ -59,6 +59,17 @@ def test_accounts_and_cards_end_where_their_length_says(documents):
     assert masked == {"<iban> Please pay", "<iban> 12.05.2024", "<iban> 7 <iban>"}
 
 
+def test_what_stands_before_a_number_decides_too(documents):
+    """The numbers are made up for the test."""
+    ssn, amex, iban = "123-45-6789", "378282246310005", "DE89370400440532013000"
+    texts = {f"ssn {ssn}": ssn, f"ssn .{ssn}": ssn, f"ssn 7{ssn}": None, f"ssn -{ssn}": None, "ssn 000-12-3456": None,
+             "ssn 666-12-3456": None, "ssn 912-34-5678": None, f"amex .{amex}": amex, f"amex -{amex}": None,
+             f"iban -{iban}": iban, f"iban x{iban}": None, "call (212-555-0100": "(212-555-0100",
+             "call .212-555-0100": None, "call 5212-555-0100": None, "x10.0.0.255": "10.0.0.255"}
+    for r in pii.personal_data(documents(list(texts))).collect():
+        assert [s["match"] for s in r["certain"] + r["possible"]] == [m for m in [texts[r["text"]]] if m], r
+
+
 def test_ledger_scans_only_what_is_new(documents):
     key = "AKIA" + "Z" * 16
     first = documents([(1, f"é {key}"), (2, f"é {key}"), (3, "api_key: 'abcdefgh1'; token=short"), (4, None)])
